@@ -1,0 +1,23 @@
+"""Broadcast joins behind a proven size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a join side may have to be broadcast.
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only when its row count is checked to be within ``max_rows``.
+
+    Beyond the bound the frame is returned unchanged and the join shuffles both sides
+    (with adaptive execution splitting skewed partitions).
+    """
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
