@@ -327,3 +327,46 @@ def load_hires_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_store(spark, data_dir, "load-feed")
     staged = feed.load_feed(store, read_table(spark, data_dir, "hire_feed"), "feed-1")
     return staged.select("batch_id", "seq", "id", "status")
+
+
+# Streaming -----------------------------------------------------------------------------
+
+def stream_hire_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the hire uploads as a stream until every available upload is processed; the
+    hires the stream inserted, with the file that carried each."""
+    from hirewright.streaming.uploads import start_hire_upload_stream, stream_inserted_hires
+
+    store = new_store(spark, data_dir, "stream-hires")
+    schema = _uploads(spark, data_dir).schema
+    query = start_hire_upload_stream(
+        spark, data_dir, schema, store, f"{store.root}/_checkpoint", path_glob="upload_files.parquet"
+    )
+    query.awaitTermination()
+    return stream_inserted_hires(store)
+
+
+# Table management ----------------------------------------------------------------------
+
+def reset_hiring_tables(spark: SparkSession, data_dir: str, table: str = "departments") -> DataFrame:
+    """Empty ``table`` and its dependents in a store seeded from ``data_dir``."""
+    from hirewright.plans.tables import reset_hiring_tables as reset
+
+    return reset(new_store(spark, data_dir, "reset"), table)[1]
+
+
+def jdbc_hire_store(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Append the stored hires to a database table over JDBC and read them back by id ranges.
+
+    Without ``url``, an in-memory Derby database inside this JVM is used; it is reachable
+    only by this process (local mode), so the job needs no database server.
+    """
+    import uuid
+
+    from hirewright.sources.jdbc import JdbcTable, jdbc_round_trip
+
+    hires = _star(spark, data_dir)[0]
+    props = {}
+    if url is None:
+        url = f"jdbc:derby:memory:hirewright_{uuid.uuid4().hex[:8]};create=true"
+        props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    return jdbc_round_trip(spark, hires, JdbcTable(url, "HIRED_EMPLOYEES", props))
