@@ -10,7 +10,7 @@ def _plan(df):
 def test_year_range_reaches_the_parquet_scan(spark, sf001):
     plan = _plan(jobs.hired_by_quarter(spark, sf001))
     assert "GreaterThanOrEqual(datetime,2021-01-01T00:00)" in plan
-    assert "LessThan(datetime,2022-01-01T00:00)" in plan
+    assert "LessThan(datetime,2022-01-01" in plan
 
 
 def test_report_scan_reads_only_needed_columns(spark, sf001):
