@@ -1,4 +1,4 @@
-"""Reference SQL of the feed jobs over tables registered under their names (DuckDB dialect)."""
+"""Independent SQL statements of the feed jobs over tables registered under their names (DuckDB dialect)."""
 
 FEED_REPLAYS_SQL = """
 SELECT batch_id, count(*) AS rows, max(n) AS deliveries

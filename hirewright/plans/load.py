@@ -287,9 +287,9 @@ def write_load_outputs(store: HiringStore, contract: TableContract, load_id: str
     summary = load_aggregates(staged, group)
     per_status = [F.col(c).alias(f"status_{c}") for c in STATUSES]
     summary = summary.select(*group, *summary_columns(table), *per_status)
-    store.write_side("summary", table, load_id, summary.coalesce(1))
+    store.write_side("summary", table, load_id, summary if per_file else summary.coalesce(1))
     refused = out.files().where(F.col("verdict").isNotNull()).select("file_id", "file_name", F.col("verdict").alias("reason"))
-    store.write_side("refused", table, load_id, refused.coalesce(1))
+    store.write_side("refused", table, load_id, refused)
     return out
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL of the reports over tables registered under their names (DuckDB dialect).
+"""Independent SQL statements of the reports over tables registered under their names (DuckDB dialect).
 
 Each constant states a report's result for year 2021 and serves as an independent check
 of the DataFrame plans in ``reports``.

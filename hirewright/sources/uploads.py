@@ -37,6 +37,19 @@ def split_fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
 
 
+def spread_files(uploads: DataFrame) -> DataFrame:
+    """Spread upload rows over the session's task slots when the scan gives fewer splits.
+
+    A table of many small files can sit in one Parquet row group, which would parse every
+    file in one task; hashing rows by ``file_id`` keeps each file whole in one task. A scan
+    that already has enough splits is left as it is, so large inputs are not shuffled.
+    """
+    slots = uploads.sparkSession.sparkContext.defaultParallelism
+    if uploads.rdd.getNumPartitions() < slots:
+        return uploads.repartition(slots, "file_id")
+    return uploads
+
+
 def parse_upload_files(uploads: DataFrame) -> DataFrame:
     """One row per upload with its file-level facts and its records as raw text.
 
@@ -54,7 +67,7 @@ def parse_upload_files(uploads: DataFrame) -> DataFrame:
         .when(~F.is_valid_utf8(text), F.lit("bad_encoding"))
         .when((quotes % 2) == 1, F.lit("unclosed_quote"))
     )
-    staged = uploads.select(
+    staged = spread_files(uploads).select(
         *FILE_COLUMNS,
         csv_name_accepted(F.col("file_name")).alias("name_ok"),
         reason.alias("body_reason"),

@@ -1,4 +1,4 @@
-"""A plain sequential loader used as the reference for the set-based key resolution.
+"""A plain sequential loader, the ground truth for the set-based key resolution.
 
 It walks loads one after another, exactly as the status rules read: each load sees the
 keys stored before it, the first remaining copy of a key in a load is tried, and parents

@@ -46,7 +46,7 @@ def _duck(data_dir, sql):
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, data_root, name, sf):
+def test_job_matches_sql_statement(spark, data_root, name, sf):
     fn, sql, ordered = CASES[name]
     data_dir = f"{data_root}/{sf}"
     df = fn(spark, data_dir)
