@@ -17,26 +17,26 @@ def stored_key_scan(hires: DataFrame) -> DataFrame:
 def stored_integrity_audit(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
     """One row of counts of the constraints storage does not enforce.
 
-    Parents are checked by broadcast joins to the (size-checked) dimension keys; keys are
-    checked by one map-side combined aggregate per id, then a global sum.
+    Parents are checked by broadcast joins to the (size-checked) dimension keys and all
+    row counts come from one global aggregate that combines map-side; only the id column
+    is shuffled, to count ids held by more than one row (a scalar subquery).
     """
     dept = broadcast_if_small(departments.select(F.col("id").alias("department_id")).distinct().withColumn("_d", F.lit(True)))
     job = broadcast_if_small(jobs.select(F.col("id").alias("job_id")).distinct().withColumn("_j", F.lit(True)))
     limit = dict(HIRES.text_limits)["name"]
-    flagged = hires.select("id", "name", "department_id", "job_id").join(dept, "department_id", "left").join(job, "job_id", "left")
-    per_id = flagged.groupBy("id").agg(
-        F.count(F.lit(1)).alias("n"),
+    flagged = hires.select("name", "department_id", "job_id").join(dept, "department_id", "left").join(job, "job_id", "left")
+    duplicate_ids = hires.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).agg(F.count(F.lit(1)))
+    counts = flagged.agg(
+        F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("department_id").isNull()).alias("null_department"),
         F.count_if(F.col("job_id").isNull()).alias("null_job"),
         F.count_if(F.col("department_id").isNotNull() & F.col("_d").isNull()).alias("orphan_department"),
         F.count_if(F.col("job_id").isNotNull() & F.col("_j").isNull()).alias("orphan_job"),
         F.count_if(F.length("name") > limit).alias("long_names"),
     )
-    return per_id.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
-        F.count_if(F.col("n") > 1).alias("duplicate_ids"),
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
-          for c in ("null_department", "null_job", "orphan_department", "orphan_job", "long_names")],
+    return counts.select(
+        "rows", duplicate_ids.scalar().cast("long").alias("duplicate_ids"),
+        "null_department", "null_job", "orphan_department", "orphan_job", "long_names",
     )
 
 
