@@ -21,7 +21,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hirewright.operators.broadcast import broadcast_if_small
 
@@ -31,8 +30,6 @@ OVER_LIMIT = "over_limit"
 REJECTED_FK = "rejected_fk"
 INSERTED = "inserted"
 
-# Unit order of a load made of a single unit.
-BATCH_UNIT_TYPE = T.IntegerType()
 
 
 @dataclass(frozen=True)
@@ -60,31 +57,25 @@ def flag_stored(rows: DataFrame, stored_keys: DataFrame, key: str, flag: str = "
     return rows.join(broadcast_if_small(hits), key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def parent_keys_from_table(fk_column: str, parent: DataFrame, unit_type: T.DataType, key: str = "id") -> ParentKeys:
+def parent_keys_from_table(fk_column: str, parent: DataFrame, key: str = "id") -> ParentKeys:
     """Parent keys that exist before any unit of the load."""
     keys = parent.select(F.col(key).alias("_pid")).where(F.col("_pid").isNotNull()).distinct()
-    return ParentKeys(fk_column, keys.withColumn("_avail", F.lit(None).cast(unit_type)))
+    return ParentKeys(fk_column, keys.withColumn("_avail", F.lit(None).cast("long")))
 
 
-def parent_keys_with_inserts(
-    fk_column: str, parent: DataFrame, inserted: DataFrame, unit_type: T.DataType, key: str = "id"
-) -> ParentKeys:
-    """Stored parent keys plus keys inserted during the load, available from their unit on."""
-    stored = parent_keys_from_table(fk_column, parent, unit_type, key).keys
-    added = inserted.select(F.col(key).alias("_pid"), F.col("_unit").cast(unit_type).alias("_avail"))
+def parent_keys_with_inserts(fk_column: str, parent: DataFrame, inserted: DataFrame, key: str = "id") -> ParentKeys:
+    """Stored parent keys plus keys inserted during the load, available after their unit."""
+    stored = parent_keys_from_table(fk_column, parent, key).keys
+    added = inserted.select(F.col(key).alias("_pid"), F.col("_unit").cast("long").alias("_avail"))
     return ParentKeys(fk_column, stored.unionByName(added))
 
 
-def _order_struct(cols: list[str]) -> Column:
-    return F.struct(*[F.col(c) for c in cols]) if cols else F.lit(0)
-
-
 def resolve_keys(
     rows: DataFrame,
     *,
     key: str,
-    unit_cols: list[str],
-    row_cols: list[str],
+    unit: Column,
+    row: Column,
     stored_keys: DataFrame,
     parents: list[ParentKeys] = (),
     eligible: str = "eligible",
@@ -92,13 +83,13 @@ def resolve_keys(
 ) -> DataFrame:
     """Classify the eligible rows of a load by key; other rows pass through with null status.
 
-    Adds ``_unit`` (the unit order), ``key_status`` (duplicate_existing, duplicate_infile,
-    over_limit, rejected_fk or inserted), ``failed_key`` (first missing parent), ``kept``
-    (the row is its unit's candidate), ``copies`` (remaining rows of the key in the unit)
-    and ``is_stored`` (key stored before the load).
+    ``unit`` orders the load's units and ``row`` orders rows within a unit; both are
+    longs, so every aggregate here is a hash aggregate. Adds ``_unit``, ``key_status``
+    (duplicate_existing, duplicate_infile, over_limit, rejected_fk or inserted),
+    ``failed_key`` (first missing parent of a candidate), ``kept`` (the row is its unit's
+    candidate), ``copies`` (remaining rows of the key in the unit) and ``is_stored``.
     """
-    fk_cols = [p.fk_column for p in parents]
-    rows = rows.withColumn("_unit", _order_struct(unit_cols)).withColumn("_row", _order_struct(row_cols))
+    rows = rows.withColumn("_unit", unit.cast("long")).withColumn("_row", row.cast("long"))
     elig = rows.where(F.col(eligible))
     rest = rows.where(~F.col(eligible))
 
@@ -106,30 +97,24 @@ def resolve_keys(
     fresh = elig.where(~F.col("is_stored"))
     seen = elig.where(F.col("is_stored")).withColumn("key_status", F.lit(DUPLICATE_EXISTING))
 
-    cand = fresh.groupBy(key, "_unit").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min(F.struct(F.col("_row").alias("r"), F.col(limit_column).alias("lim"), *[F.col(c) for c in fk_cols])).alias("_c"),
-    )
+    first = fresh.groupBy(key, "_unit").agg(F.count(F.lit(1)).alias("copies"), F.min("_row").alias("_first"))
+    fresh = fresh.join(first, [key, "_unit"])
     failed = None
     for p in parents:
-        pk = broadcast_if_small(p.keys.withColumnRenamed("_pid", f"_pid_{p.fk_column}").withColumnRenamed("_avail", f"_avail_{p.fk_column}"))
-        cand = cand.join(pk, F.col(f"_c.{p.fk_column}") == F.col(f"_pid_{p.fk_column}"), "left")
-        ok = F.col(f"_pid_{p.fk_column}").isNotNull() & (
-            F.col(f"_avail_{p.fk_column}").isNull() | (F.col(f"_avail_{p.fk_column}") < F.col("_unit"))
-        )
-        failed = F.when(~ok, F.lit(p.fk_column)) if failed is None else failed.when(~ok, F.lit(p.fk_column))
-    cand = cand.select(
-        key, "_unit", "copies",
-        F.col("_c.r").alias("_first"),
-        F.col("_c.lim").alias("_cand_lim"),
-        (failed if failed is not None else F.lit(None).cast("string")).alias("failed_key"),
-    )
-    cand = cand.withColumn("_insertable", F.col("_cand_lim").isNull() & F.col("failed_key").isNull())
-    first_insert = cand.groupBy(key).agg(F.min(F.when(F.col("_insertable"), F.col("_unit"))).alias("_tins"))
-    cand = cand.join(first_insert, key, "left").drop("_cand_lim", "_insertable")
-
-    fresh = fresh.join(cand, [key, "_unit"], "left")
+        pid, avail = f"_pid_{p.fk_column}", f"_avail_{p.fk_column}"
+        pk = broadcast_if_small(p.keys.withColumnRenamed("_pid", pid).withColumnRenamed("_avail", avail))
+        fresh = fresh.join(pk, F.col(p.fk_column) == F.col(pid), "left")
+        ok = F.col(pid).isNotNull() & (F.col(avail).isNull() | (F.col(avail) < F.col("_unit")))
+        fresh = fresh.withColumn(f"_ok_{p.fk_column}", ok).drop(pid, avail)
+        ok_col = F.col(f"_ok_{p.fk_column}")
+        failed = F.when(~ok_col, F.lit(p.fk_column)) if failed is None else failed.when(~ok_col, F.lit(p.fk_column))
+    fresh = fresh.withColumn("failed_key", failed if failed is not None else F.lit(None).cast("string"))
+    fresh = fresh.drop(*[f"_ok_{p.fk_column}" for p in parents])
     kept = F.col("_row") == F.col("_first")
+    insertable = kept & F.col(limit_column).isNull() & F.col("failed_key").isNull()
+    first_insert = fresh.groupBy(key).agg(F.min(F.when(insertable, F.col("_unit"))).alias("_tins"))
+    fresh = fresh.join(first_insert, key, "left")
+
     status = (
         F.when(F.col("_tins").isNotNull() & (F.col("_unit") > F.col("_tins")), F.lit(DUPLICATE_EXISTING))
         .when(~kept, F.lit(DUPLICATE_INFILE))

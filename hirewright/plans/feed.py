@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hirewright.contracts import HIRES
 from hirewright.operators import keys as K
@@ -19,9 +18,6 @@ from hirewright.operators.validate import limit_column
 from hirewright.plans.load import DEFAULT_MAX_ROWS, STATUSES, fk_error, load_aggregates, summary_columns
 from hirewright.sources.tables import HiringStore
 
-FEED_UNIT_TYPE = T.StructType(
-    [T.StructField("sent_at", T.TimestampType(), True), T.StructField("batch_id", T.LongType(), True)]
-)
 FEED_STATUSES = tuple(s if s != "file_refused" else "batch_refused" for s in STATUSES if s not in ("blank", "uncoercible"))
 
 
@@ -60,20 +56,19 @@ def classify_feed(store: HiringStore, feed: DataFrame, max_rows: int | None = DE
     verdict = F.when(F.col("usable") == 0, F.lit("no_rows"))
     if max_rows is not None:
         verdict = verdict.when(F.col("usable") > max_rows, F.lit("too_many_rows"))
-    batches = usable.select("batch_id", verdict.alias("verdict"))
+    ranks = with_position(rows.select("batch_id", "sent_at").distinct(), ["sent_at", "batch_id"], "batch_rank")
+    batches = usable.select("batch_id", verdict.alias("verdict")).join(ranks.select("batch_id", "batch_rank"), "batch_id")
     rows = rows.join(broadcast_if_small(batches), "batch_id")
     rows = rows.withColumn("eligible", F.col("pre_status").isNull() & F.col("verdict").isNull())
-    parents = [
-        K.parent_keys_from_table(fk, store.table(parent), FEED_UNIT_TYPE) for fk, parent in HIRES.foreign_keys
-    ]
+    parents = [K.parent_keys_from_table(fk, store.table(parent)) for fk, parent in HIRES.foreign_keys]
     resolved = K.resolve_keys(
-        rows, key="id", unit_cols=["sent_at", "batch_id"], row_cols=["seq"],
+        rows, key="id", unit=F.col("batch_rank"), row=F.col("seq"),
         stored_keys=store.table(HIRES.name).select("id"), parents=parents,
     )
     status = F.coalesce(
         F.col("pre_status"), F.when(F.col("verdict").isNotNull(), F.lit("batch_refused")), F.col("key_status")
     )
-    return resolved.withColumn("status", status).drop("_row", "_unit", "eligible", "key_status")
+    return resolved.withColumn("status", status).drop("_row", "_unit", "eligible", "key_status", "batch_rank")
 
 
 def load_feed(store: HiringStore, feed: DataFrame, load_id: str, max_rows: int | None = DEFAULT_MAX_ROWS) -> DataFrame:

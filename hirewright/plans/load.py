@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from hirewright.contracts import HIRES, LOAD_ORDER, TableContract, contract_for
 from hirewright.operators import keys as K
 from hirewright.operators.broadcast import broadcast_if_small
+from hirewright.operators.ordinal import with_position
 from hirewright.operators.validate import check_records
 from hirewright.sources.tables import HiringStore
 from hirewright.sources.uploads import (
@@ -52,9 +53,8 @@ STATUSES = (
     "inserted",
 )
 
-UNIT_TYPE = T.StructType(
-    [T.StructField("received_at", T.TimestampType(), True), T.StructField("file_id", T.LongType(), True)]
-)
+# Room for record numbers below a file's rank in a batch's row order.
+RECORD_BITS = 31
 
 
 @dataclass
@@ -66,7 +66,7 @@ class StagedUploads:
 
     def rows(self) -> DataFrame:
         """Data records of files not refused before the size check, with the file verdict."""
-        files = self.files.where(F.col("pre_verdict").isNull()).select("file_id", "verdict")
+        files = self.files.where(F.col("pre_verdict").isNull()).select("file_id", "verdict", "file_rank")
         return self.records.where(F.col("record") > 0).join(broadcast_if_small(files), "file_id")
 
 
@@ -97,6 +97,13 @@ def file_verdicts(parsed_files: DataFrame, records: DataFrame, contract: TableCo
     return files.withColumn("verdict", F.coalesce(F.col("pre_verdict"), size_verdict)).drop("header_fields", "max_fields")
 
 
+def file_ranks(uploads: DataFrame) -> DataFrame:
+    """Every upload's position in arrival order (received_at, then file_id), from 1."""
+    return with_position(uploads.select("file_id", "received_at"), ["received_at", "file_id"], "file_rank").select(
+        "file_id", "file_rank"
+    )
+
+
 def stage_uploads(store: HiringStore, uploads: DataFrame, contract: TableContract, load_id: str,
                   max_rows: int | None = DEFAULT_MAX_ROWS) -> StagedUploads:
     """Parse and check the uploads meant for ``contract``'s table, writing the result once.
@@ -110,6 +117,7 @@ def stage_uploads(store: HiringStore, uploads: DataFrame, contract: TableContrac
     store.write_side("staging", table, load_id, checked_records(parsed, contract), "records")
     records = store.read_side("staging", table, load_id, "records")
     files = file_verdicts(parsed.drop("records"), records, contract, max_rows)
+    files = files.join(broadcast_if_small(file_ranks(uploads)), "file_id")
     store.write_side("staging", table, load_id, files, "files")
     return StagedUploads(store.read_side("staging", table, load_id, "files"), records)
 
@@ -132,10 +140,12 @@ def classify_records(
 ) -> DataFrame:
     """Give every record its status (see the module docstring)."""
     rows = rows.withColumn("eligible", F.col("pre_status").isNull() & F.col("verdict").isNull())
-    unit_cols, row_cols = (["received_at", "file_id"], ["record"]) if per_file else ([], ["received_at", "file_id", "record"])
+    if per_file:
+        unit, row = F.col("file_rank"), F.col("record")
+    else:
+        unit, row = F.lit(0), F.shiftleft(F.col("file_rank"), RECORD_BITS) + F.col("record")
     resolved = K.resolve_keys(
-        rows, key=contract.key, unit_cols=unit_cols, row_cols=row_cols,
-        stored_keys=stored_keys, parents=parents,
+        rows, key=contract.key, unit=unit, row=row, stored_keys=stored_keys, parents=parents,
     )
     status = F.coalesce(
         F.col("pre_status"), F.when(F.col("verdict").isNotNull(), F.lit("file_refused")), F.col("key_status")
@@ -149,13 +159,10 @@ def parent_keys_for(contract: TableContract, store: HiringStore, inserted: dict[
     out = []
     for fk, parent in contract.foreign_keys:
         table = store.table(parent)
-        if inserted is not None:
-            if parent in inserted:
-                out.append(K.parent_keys_with_inserts(fk, table, inserted[parent], UNIT_TYPE))
-            else:
-                out.append(K.parent_keys_from_table(fk, table, UNIT_TYPE))
+        if inserted is not None and parent in inserted:
+            out.append(K.parent_keys_with_inserts(fk, table, inserted[parent]))
         else:
-            out.append(K.parent_keys_from_table(fk, table, K.BATCH_UNIT_TYPE))
+            out.append(K.parent_keys_from_table(fk, table))
     return out
 
 
