@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -15,12 +14,14 @@ def configure(spark: SparkSession) -> SparkSession:
     """Pin the settings every job relies on.
 
     Stored times are UTC wall-clock values, so the session zone is UTC. Adaptive execution
-    re-plans joins and shuffle sizes at runtime and splits skewed join partitions.
+    re-plans joins and shuffle sizes at runtime and splits skewed join partitions. Shuffle
+    files go as soon as their query ends, since jobs read each other's written tables.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
     ensure_checkpoint_dir(spark)
     return spark
 
@@ -49,11 +50,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a job, under the shared checkpoint folder."""
-    root = ensure_checkpoint_dir(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    path = os.path.join(root, "hirewright-runs", f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A new path for one run of a job, under the shared checkpoint folder.
+
+    The folder's scheme and authority are kept, and nothing is created here: Spark's
+    writers make the folder in the file system that the path names.
+    """
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/hirewright-runs/{name}-{uuid.uuid4().hex[:12]}"
