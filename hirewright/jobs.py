@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirewright.contracts import DEPARTMENTS, HIRES, JOBS
+from hirewright.contracts import DEPARTMENTS, HIRES, JOBS, contract_for
 from hirewright.plans import audit, feed, keys, reports, validation
 from hirewright.plans import load as L
 from hirewright.session import configure, new_run_dir
@@ -213,24 +213,25 @@ def duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Loads ---------------------------------------------------------------------------------
 
-def run_hire_load(spark: SparkSession, data_dir: str, name: str = "load-hires") -> L.LoadOutput:
+def run_hire_load(spark: SparkSession, data_dir: str, name: str = "load-hires",
+                  max_rows: int | None = L.DEFAULT_MAX_ROWS) -> L.LoadOutput:
     store = new_store(spark, data_dir, name)
-    return L.load_uploads(store, _uploads(spark, data_dir), HIRES, "hires-1")
+    return L.load_uploads(store, _uploads(spark, data_dir), HIRES, "hires-1", max_rows)
 
 
-def load_hires(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_hire_load(spark, data_dir).rows().select("file_id", "record", "id", "status")
+def load_hires(spark: SparkSession, data_dir: str, max_rows: int | None = L.DEFAULT_MAX_ROWS) -> DataFrame:
+    return run_hire_load(spark, data_dir, max_rows=max_rows).rows().select("file_id", "record", "id", "status")
 
 
-def load_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_departments(spark: SparkSession, data_dir: str, max_rows: int | None = L.DEFAULT_MAX_ROWS) -> DataFrame:
     store = new_store(spark, data_dir, "load-departments")
-    out = L.load_uploads(store, _uploads(spark, data_dir), DEPARTMENTS, "departments-1")
+    out = L.load_uploads(store, _uploads(spark, data_dir), DEPARTMENTS, "departments-1", max_rows)
     return out.rows().select("file_id", "record", "id", "status")
 
 
-def load_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_jobs(spark: SparkSession, data_dir: str, max_rows: int | None = L.DEFAULT_MAX_ROWS) -> DataFrame:
     store = new_store(spark, data_dir, "load-jobs")
-    out = L.load_uploads(store, _uploads(spark, data_dir), JOBS, "jobs-1")
+    out = L.load_uploads(store, _uploads(spark, data_dir), JOBS, "jobs-1", max_rows)
     return out.rows().select("file_id", "record", "id", "status")
 
 
@@ -240,6 +241,41 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_summary_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hire load's summary for each upload, as written with the load."""
+    return run_hire_load(spark, data_dir).file_summary()
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record that the per-file replay quarantined, by table and reason."""
+    _, outputs = run_replay(spark, data_dir, "replay-quarantine")
+    status_of = {folder: status for status, folder in L.QUARANTINE_REASONS.items()} | {"infile": "duplicate_infile"}
+    named = F.create_map(*[F.lit(x) for pair in status_of.items() for x in pair])
+    parts = [
+        out.quarantined().select(
+            "file_id", "record", named[F.col("reason")].alias("reason"), F.lit(table).alias("table_name"), "id",
+            F.array(*[F.col(f"t_{c}") for c in contract_for(table).columns]).alias("fields"),
+        )
+        for table, out in outputs.items()
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def rejected_upload_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of all three tables' uploads that validation rejects, with reason and text."""
+    store, parts = new_store(spark, data_dir, "rejected-records"), []
+    for contract in (DEPARTMENTS, JOBS, HIRES):
+        staged = L.stage_uploads(store, _uploads(spark, data_dir), contract, "validation")
+        parts.append(validation.rejected_records(staged, contract))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean hire rows whose department or job does not exist."""
+    store, staged = staged_hire_uploads(spark, data_dir, "foreign-keys")
+    return validation.foreign_key_check(staged, {t: store.table(t) for t in ("departments", "jobs")})
+
+
 def quarantine_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
     q = run_hire_load(spark, data_dir).quarantine("invalid")
     return q.select("file_id", "record", *[F.col(f"t_{c}").alias(c) for c in HIRES.columns], "error")
@@ -296,13 +332,14 @@ def reload_hire_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.load_aggregates(second.rows(), []).select("rows_read", *L.STATUSES)
 
 
-def run_replay(spark: SparkSession, data_dir: str, name: str = "replay") -> tuple[HiringStore, dict]:
+def run_replay(spark: SparkSession, data_dir: str, name: str = "replay",
+               max_rows: int | None = L.DEFAULT_MAX_ROWS) -> tuple[HiringStore, dict]:
     store = new_store(spark, data_dir, name)
-    return store, L.replay_uploads(store, _uploads(spark, data_dir), "replay-1")
+    return store, L.replay_uploads(store, _uploads(spark, data_dir), "replay-1", max_rows)
 
 
-def replay_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    store, outputs = run_replay(spark, data_dir)
+def replay_uploads(spark: SparkSession, data_dir: str, max_rows: int | None = L.DEFAULT_MAX_ROWS) -> DataFrame:
+    store, outputs = run_replay(spark, data_dir, max_rows=max_rows)
     return L.replay_report(store, _uploads(spark, data_dir), outputs)
 
 
@@ -323,9 +360,9 @@ def feed_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_replays(read_table(spark, data_dir, "hire_feed"))
 
 
-def load_hires_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_hires_from_feed(spark: SparkSession, data_dir: str, max_rows: int | None = L.DEFAULT_MAX_ROWS) -> DataFrame:
     store = new_store(spark, data_dir, "load-feed")
-    staged = feed.load_feed(store, read_table(spark, data_dir, "hire_feed"), "feed-1")
+    staged = feed.load_feed(store, read_table(spark, data_dir, "hire_feed"), "feed-1", max_rows)
     return staged.select("batch_id", "seq", "id", "status")
 
 

@@ -11,8 +11,9 @@ set-based pass, with no per-unit job:
 * per key, the first unit with an insertable candidate inserts it; every row of the key
   in a later unit is ``duplicate_existing``, as is every row of a key stored beforehand.
 
-Aggregations combine map-side, so a key repeated very often is pre-aggregated before the
-shuffle; the join back to the rows relies on adaptive skew-join splitting.
+Only keys, positions, foreign keys and limits take part; the wide rows are joined once,
+on their position, with what was decided for them. Aggregations combine map-side, so a
+key repeated very often is pre-aggregated before the shuffle.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirewright.operators.broadcast import broadcast_if_small
 
 DUPLICATE_EXISTING = "duplicate_existing"
 DUPLICATE_INFILE = "duplicate_infile"
@@ -43,18 +43,17 @@ class ParentKeys:
 def stored_key_hits(batch_keys: DataFrame, stored_keys: DataFrame, key: str) -> DataFrame:
     """Distinct stored keys that also occur in the batch.
 
-    A small batch is broadcast into the scan of the stored keys, so the stored table is
-    read once and never shuffled; a large batch falls back to a shuffled semi join.
+    Spark sends the batch keys to the scan of the stored keys when their size allows it.
     """
     batch_keys = batch_keys.select(key).distinct()
     stored = stored_keys.select(key)
-    return stored.join(broadcast_if_small(batch_keys), key, "left_semi").distinct()
+    return stored.join(batch_keys, key, "left_semi").distinct()
 
 
 def flag_stored(rows: DataFrame, stored_keys: DataFrame, key: str, flag: str = "is_stored") -> DataFrame:
     """Add ``flag``: whether the row's key is already stored (other columns are not compared)."""
     hits = stored_key_hits(rows, stored_keys, key).withColumn(flag, F.lit(True))
-    return rows.join(broadcast_if_small(hits), key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    return rows.join(hits, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def parent_keys_from_table(fk_column: str, parent: DataFrame, key: str = "id") -> ParentKeys:
@@ -83,6 +82,8 @@ def resolve_keys(
 ) -> DataFrame:
     """Classify the eligible rows of a load by key; other rows pass through with null status.
 
+    No two rows may share both ``unit`` and ``row``.
+
     ``unit`` orders the load's units and ``row`` orders rows within a unit; both are
     longs, so every aggregate here is a hash aggregate. Adds ``_unit``, ``key_status``
     (duplicate_existing, duplicate_infile, over_limit, rejected_fk or inserted),
@@ -90,10 +91,9 @@ def resolve_keys(
     candidate), ``copies`` (remaining rows of the key in the unit) and ``is_stored``.
     """
     rows = rows.withColumn("_unit", unit.cast("long")).withColumn("_row", row.cast("long"))
-    elig = rows.where(F.col(eligible))
-    rest = rows.where(~F.col(eligible))
-
-    elig = flag_stored(elig, stored_keys, key)
+    parent_columns = [p.fk_column for p in parents]
+    narrow = rows.where(F.col(eligible)).select("_unit", "_row", key, *parent_columns, limit_column)
+    elig = flag_stored(narrow, stored_keys, key)
     fresh = elig.where(~F.col("is_stored"))
     seen = elig.where(F.col("is_stored")).withColumn("key_status", F.lit(DUPLICATE_EXISTING))
 
@@ -102,7 +102,7 @@ def resolve_keys(
     failed = None
     for p in parents:
         pid, avail = f"_pid_{p.fk_column}", f"_avail_{p.fk_column}"
-        pk = broadcast_if_small(p.keys.withColumnRenamed("_pid", pid).withColumnRenamed("_avail", avail))
+        pk = p.keys.withColumnRenamed("_pid", pid).withColumnRenamed("_avail", avail)
         fresh = fresh.join(pk, F.col(p.fk_column) == F.col(pid), "left")
         ok = F.col(pid).isNotNull() & (F.col(avail).isNull() | (F.col(avail) < F.col("_unit")))
         fresh = fresh.withColumn(f"_ok_{p.fk_column}", ok).drop(pid, avail)
@@ -124,4 +124,5 @@ def resolve_keys(
     )
     fresh = fresh.withColumn("key_status", status).withColumn("kept", kept).drop("_first", "_tins")
     fresh = fresh.withColumn("failed_key", F.when(F.col("key_status") == REJECTED_FK, F.col("failed_key")))
-    return fresh.unionByName(seen, allowMissingColumns=True).unionByName(rest, allowMissingColumns=True)
+    decided = fresh.unionByName(seen, allowMissingColumns=True).drop(key, *parent_columns, limit_column)
+    return rows.join(decided, ["_unit", "_row"], "left")

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirewright.functions.timestamps import year_bounds
-from hirewright.operators.broadcast import broadcast_if_small
 
 QUARTERS = ("Q1", "Q2", "Q3", "Q4")
 
@@ -28,11 +27,11 @@ def quarter_counts(hires: DataFrame, keys: list[str], ts: str = "datetime") -> D
 
 
 def department_names(departments: DataFrame) -> DataFrame:
-    return broadcast_if_small(departments.select(F.col("id").alias("department_id"), "department"))
+    return departments.select(F.col("id").alias("department_id"), "department")
 
 
 def job_titles(jobs: DataFrame) -> DataFrame:
-    return broadcast_if_small(jobs.select(F.col("id").alias("job_id"), "job"))
+    return jobs.select(F.col("id").alias("job_id"), "job")
 
 
 def star_join(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:

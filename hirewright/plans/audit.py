@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirewright.contracts import HIRES
-from hirewright.operators.broadcast import broadcast_if_small
 
 
 def stored_key_scan(hires: DataFrame) -> DataFrame:
@@ -17,12 +16,12 @@ def stored_key_scan(hires: DataFrame) -> DataFrame:
 def stored_integrity_audit(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
     """One row of counts of the constraints storage does not enforce.
 
-    Parents are checked by broadcast joins to the (size-checked) dimension keys and all
+    Parents are checked by joins to the dimension keys and all
     row counts come from one global aggregate that combines map-side; only the id column
     is shuffled, to count ids held by more than one row (a scalar subquery).
     """
-    dept = broadcast_if_small(departments.select(F.col("id").alias("department_id")).distinct().withColumn("_d", F.lit(True)))
-    job = broadcast_if_small(jobs.select(F.col("id").alias("job_id")).distinct().withColumn("_j", F.lit(True)))
+    dept = departments.select(F.col("id").alias("department_id")).distinct().withColumn("_d", F.lit(True))
+    job = jobs.select(F.col("id").alias("job_id")).distinct().withColumn("_j", F.lit(True))
     limit = dict(HIRES.text_limits)["name"]
     flagged = hires.select("name", "department_id", "job_id").join(dept, "department_id", "left").join(job, "job_id", "left")
     duplicate_ids = hires.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).agg(F.count(F.lit(1)))

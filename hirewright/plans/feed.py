@@ -12,18 +12,15 @@ from pyspark.sql import functions as F
 
 from hirewright.contracts import HIRES
 from hirewright.operators import keys as K
-from hirewright.operators.broadcast import broadcast_if_small
 from hirewright.operators.ordinal import with_position
 from hirewright.operators.validate import limit_column
 from hirewright.plans.load import DEFAULT_MAX_ROWS, STATUSES, fk_error, load_aggregates, summary_columns
 from hirewright.sources.tables import HiringStore
 
-FEED_STATUSES = tuple(s if s != "file_refused" else "batch_refused" for s in STATUSES if s not in ("blank", "uncoercible"))
-
 
 def feed_records(feed: DataFrame) -> DataFrame:
     """One row per (batch_id, seq): redelivered copies removed, values unchanged."""
-    return feed.dropDuplicates(["batch_id", "seq"])
+    return feed.distinct()
 
 
 def feed_batch_source(feed: DataFrame) -> DataFrame:
@@ -44,8 +41,8 @@ def feed_replays(feed: DataFrame) -> DataFrame:
 
 
 def classify_feed(store: HiringStore, feed: DataFrame, max_rows: int | None = DEFAULT_MAX_ROWS) -> DataFrame:
-    """Every distinct feed record with its load status (see the module docstring)."""
-    rows = feed_records(feed).select("batch_id", "seq", "sent_at", *HIRES.columns)
+    """Every record of a feed without copies, with its load status (see the module docstring)."""
+    rows = feed.select("batch_id", "seq", "sent_at", *HIRES.columns)
     missing = F.lit(False)
     for c in HIRES.columns:
         missing = missing | F.col(c).isNull()
@@ -58,7 +55,7 @@ def classify_feed(store: HiringStore, feed: DataFrame, max_rows: int | None = DE
         verdict = verdict.when(F.col("usable") > max_rows, F.lit("too_many_rows"))
     ranks = with_position(rows.select("batch_id", "sent_at").distinct(), ["sent_at", "batch_id"], "batch_rank")
     batches = usable.select("batch_id", verdict.alias("verdict")).join(ranks.select("batch_id", "batch_rank"), "batch_id")
-    rows = rows.join(broadcast_if_small(batches), "batch_id")
+    rows = rows.join(batches, "batch_id")
     rows = rows.withColumn("eligible", F.col("pre_status").isNull() & F.col("verdict").isNull())
     parents = [K.parent_keys_from_table(fk, store.table(parent)) for fk, parent in HIRES.foreign_keys]
     resolved = K.resolve_keys(
@@ -78,7 +75,10 @@ def load_feed(store: HiringStore, feed: DataFrame, load_id: str, max_rows: int |
     reason (batch_id, seq and values), and one summary row per batch.
     """
     table = HIRES.name
-    store.write_side("staging", table, load_id, classify_feed(store, feed, max_rows), "feed")
+    if not store.has_side("staging", table, load_id, "feed"):
+        store.write_side("staging", table, load_id, feed_records(feed), "feed_records")
+        records = store.read_side("staging", table, load_id, "feed_records")
+        store.write_side("staging", table, load_id, classify_feed(store, records, max_rows), "feed")
     staged = store.read_side("staging", table, load_id, "feed")
     store.append(table, staged.where(F.col("status") == "inserted").select(*HIRES.columns), load_id)
     repeated = F.col("status").isin("duplicate_infile", "over_limit", "rejected_fk", "inserted") & (F.col("copies") > 1)

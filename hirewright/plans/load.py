@@ -27,7 +27,6 @@ from pyspark.sql import types as T
 
 from hirewright.contracts import HIRES, LOAD_ORDER, TableContract, contract_for
 from hirewright.operators import keys as K
-from hirewright.operators.broadcast import broadcast_if_small
 from hirewright.operators.ordinal import with_position
 from hirewright.operators.validate import check_records
 from hirewright.sources.tables import HiringStore
@@ -67,7 +66,7 @@ class StagedUploads:
     def rows(self) -> DataFrame:
         """Data records of files not refused before the size check, with the file verdict."""
         files = self.files.where(F.col("pre_verdict").isNull()).select("file_id", "verdict", "file_rank")
-        return self.records.where(F.col("record") > 0).join(broadcast_if_small(files), "file_id")
+        return self.records.where(F.col("record") > 0).join(files, "file_id")
 
 
 def checked_records(parsed: DataFrame, contract: TableContract) -> DataFrame:
@@ -117,7 +116,7 @@ def stage_uploads(store: HiringStore, uploads: DataFrame, contract: TableContrac
     store.write_side("staging", table, load_id, checked_records(parsed, contract), "records")
     records = store.read_side("staging", table, load_id, "records")
     files = file_verdicts(parsed.drop("records"), records, contract, max_rows)
-    files = files.join(broadcast_if_small(file_ranks(uploads)), "file_id")
+    files = files.join(file_ranks(uploads), "file_id")
     store.write_side("staging", table, load_id, files, "files")
     return StagedUploads(store.read_side("staging", table, load_id, "files"), records)
 
@@ -190,11 +189,22 @@ class LoadOutput:
     def files(self) -> DataFrame:
         return self.store.read_side("staging", self.table, self.load_id, "files")
 
-    def quarantine(self, reason: str) -> DataFrame:
-        """Rejected records of one reason folder: invalid, uncoercible, existing, infile,
-        over_limit or fk."""
+    def quarantined(self) -> DataFrame:
+        """All rejected records with the ``reason`` folder that they lie in; none after a clean load."""
         path = self.store.side_path("quarantine", self.table, self.load_id)
-        return self.store.spark.read.parquet(path).where(F.col("reason") == reason).drop("reason")
+        columns = contract_for(self.table).columns
+        typed = self.rows().schema
+        text, typed_columns = [f"t_{c} string" for c in columns], [f"{c} {typed[c].dataType.simpleString()}" for c in columns]
+        details = ["error string", "`column` string", "failed_key string", "kept boolean", "reason string"]
+        schema = ", ".join(["file_id bigint", "record int", *text, *typed_columns, *details])
+        return self.store.spark.read.schema(schema).parquet(path)
+
+    def quarantine(self, reason: str) -> DataFrame:
+        """Rejected records of one reason folder: a value of ``QUARANTINE_REASONS``, or infile."""
+        return self.quarantined().where(F.col("reason") == reason).drop("reason")
+
+    def file_summary(self) -> DataFrame:
+        return self.store.read_side("file_summary", self.table, self.load_id)
 
     def summary(self) -> DataFrame:
         return self.store.read_side("summary", self.table, self.load_id)
@@ -242,6 +252,7 @@ def load_aggregates(rows: DataFrame, group: list[str]) -> DataFrame:
 QUARANTINE_REASONS = {
     "invalid": "invalid",
     "uncoercible": "uncoercible",
+    "file_refused": "refused",
     "duplicate_existing": "existing",
     "over_limit": "over_limit",
     "rejected_fk": "fk",
@@ -252,7 +263,7 @@ def write_quarantine(store: HiringStore, contract: TableContract, load_id: str,
     """Write every rejected record once per reason folder, in a single pass over the load.
 
     Each record keeps its texts as read (``t_<column>``), its typed values and the reason
-    details: ``error`` for invalid rows, ``column`` for uncoercible and over-limit rows,
+    details: ``error`` for invalid rows and rows of refused files, ``column`` for uncoercible and over-limit rows,
     ``failed_key`` and a foreign-key ``error`` for rejected rows, ``kept`` for repeated keys.
     """
     reason_of = None
@@ -263,7 +274,8 @@ def write_quarantine(store: HiringStore, contract: TableContract, load_id: str,
     reasons = F.array_compact(F.array(reason_of, F.when(repeated, F.lit("infile"))))
     detail_column = F.when(F.col("status") == "uncoercible", F.col("bad_number")).when(
         F.col("status") == "over_limit", F.col("limit_column"))
-    error = F.when(F.col("status") == "rejected_fk", fk_error(contract)).otherwise(F.col("error"))
+    error = F.when(F.col("status") == "rejected_fk", fk_error(contract)).when(
+        F.col("status") == "file_refused", F.col("verdict")).otherwise(F.col("error"))
     rejected = staged.where((F.col("status") != "inserted") | repeated).select(
         "file_id", "record",
         *[F.col(f"t_{c}") for c in contract.columns],
@@ -276,15 +288,24 @@ def write_quarantine(store: HiringStore, contract: TableContract, load_id: str,
     return path
 
 
-def write_load_outputs(store: HiringStore, contract: TableContract, load_id: str, rows: DataFrame | None,
-                       per_file: bool) -> LoadOutput:
-    """Stage the classified records once, then append, quarantine and summarise from the staged copy.
+def summarise_files(out: LoadOutput) -> DataFrame:
+    """The load summary of each upload; only ``file_id`` is set for files refused unread."""
+    counts = load_aggregates(out.rows(), ["file_id"])
+    numbers = [c for c in counts.columns if c != "file_id"]
+    files = out.files().select("file_id", "pre_verdict").join(counts, "file_id", "left")
+    files = files.select("file_id", "pre_verdict", *[F.coalesce(c, F.lit(0)).alias(c) for c in numbers])
+    summed = files.select("file_id", "pre_verdict", *summary_columns(out.table))
+    read = F.col("pre_verdict").isNull()
+    return summed.select("file_id", *[F.when(read, F.col(c)).alias(c) for c in summed.columns[3:]])
 
-    ``rows`` is None when the classified records are already staged.
+
+def write_load_outputs(store: HiringStore, contract: TableContract, load_id: str, per_file: bool) -> LoadOutput:
+    """Append, quarantine and summarise the load's staged records.
+
+    Every step can run again after a stop: the staged records never change, and the append
+    skips keys that it has stored already.
     """
     table = contract.name
-    if rows is not None:
-        store.write_side("staging", table, load_id, rows, "classified")
     out = LoadOutput(store, table, load_id)
     staged = out.rows()
     typed_cols = list(contract.columns)
@@ -295,6 +316,8 @@ def write_load_outputs(store: HiringStore, contract: TableContract, load_id: str
     per_status = [F.col(c).alias(f"status_{c}") for c in STATUSES]
     summary = summary.select(*group, *summary_columns(table), *per_status)
     store.write_side("summary", table, load_id, summary if per_file else summary.coalesce(1))
+    if not per_file:
+        store.write_side("file_summary", table, load_id, summarise_files(out))
     refused = out.files().where(F.col("verdict").isNotNull()).select("file_id", "file_name", F.col("verdict").alias("reason"))
     store.write_side("refused", table, load_id, refused)
     return out
@@ -302,13 +325,20 @@ def write_load_outputs(store: HiringStore, contract: TableContract, load_id: str
 
 def load_uploads(store: HiringStore, uploads: DataFrame, contract: TableContract, load_id: str,
                  max_rows: int | None = DEFAULT_MAX_ROWS) -> LoadOutput:
-    """Load every upload meant for ``contract``'s table as one batch."""
-    staged = stage_uploads(store, uploads, contract, load_id, max_rows)
-    classified = classify_records(
-        staged.rows(), contract, store.table(contract.name).select(contract.key),
-        parent_keys_for(contract, store), per_file=False,
-    )
-    return write_load_outputs(store, contract, load_id, classified, per_file=False)
+    """Load every upload meant for ``contract``'s table as one batch.
+
+    Nothing is appended before all records are classified. Running the same load id again
+    after a stop goes on from the finished classification, so it gives what an
+    uninterrupted load gives.
+    """
+    if not store.has_side("staging", contract.name, load_id, "classified"):
+        staged = stage_uploads(store, uploads, contract, load_id, max_rows)
+        classified = classify_records(
+            staged.rows(), contract, store.table(contract.name).select(contract.key),
+            parent_keys_for(contract, store), per_file=False,
+        )
+        store.write_side("staging", contract.name, load_id, classified, "classified")
+    return write_load_outputs(store, contract, load_id, per_file=False)
 
 
 def classify_replay(store: HiringStore, uploads: DataFrame, load_id: str, max_rows: int | None = DEFAULT_MAX_ROWS,
@@ -324,14 +354,15 @@ def classify_replay(store: HiringStore, uploads: DataFrame, load_id: str, max_ro
         if name not in tables:
             continue
         contract = contract_for(name)
-        staged = stage_uploads(store, uploads, contract, load_id, max_rows)
-        classified = classify_records(
-            staged.rows(), contract, store.table(name).select(contract.key),
-            parent_keys_for(contract, store, inserted), per_file=True,
-        )
-        store.write_side("staging", name, load_id, classified, "classified")
+        if not store.has_side("staging", name, load_id, "classified"):
+            staged = stage_uploads(store, uploads, contract, load_id, max_rows)
+            classified = classify_records(
+                staged.rows(), contract, store.table(name).select(contract.key),
+                parent_keys_for(contract, store, inserted), per_file=True,
+            )
+            store.write_side("staging", name, load_id, classified, "classified")
         classified = store.read_side("staging", name, load_id, "classified")
-        out[name] = (staged.files, classified)
+        out[name] = (store.read_side("staging", name, load_id, "files"), classified)
         inserted[name] = classified.where(F.col("status") == "inserted").select(contract.key, "_unit")
     return out
 
@@ -339,13 +370,13 @@ def classify_replay(store: HiringStore, uploads: DataFrame, load_id: str, max_ro
 def replay_uploads(store: HiringStore, uploads: DataFrame, load_id: str, max_rows: int | None = DEFAULT_MAX_ROWS) -> dict[str, LoadOutput]:
     """Process every upload, each file its own load, appending to all three tables.
 
-    Classification runs against the tables as they were before the replay, so a rerun of
-    the same load id after a stop appends nothing twice.
+    All three tables are classified before any is appended to, and a rerun of the same load
+    id keeps what was classified. A stopped replay thus ends as an uninterrupted one.
     """
-    staged = classify_replay(store, uploads, load_id, max_rows)
+    classify_replay(store, uploads, load_id, max_rows)
     outputs = {}
     for name in LOAD_ORDER:
-        outputs[name] = write_load_outputs(store, contract_for(name), load_id, None, per_file=True)
+        outputs[name] = write_load_outputs(store, contract_for(name), load_id, per_file=True)
     refused = unknown_table_files(uploads).select("file_id", "file_name", F.col("verdict").alias("reason"))
     store.write_side("refused", "unknown", load_id, refused)
     return outputs

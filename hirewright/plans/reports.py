@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirewright.operators import reports as R
-from hirewright.operators.broadcast import broadcast_if_small
 
 DEFAULT_YEAR = 2021
 
@@ -28,15 +27,16 @@ def hired_by_quarter_all_years(hires: DataFrame, departments: DataFrame, jobs: D
 
 
 def hired_by_quarter_collated(hires: DataFrame, departments: DataFrame, jobs: DataFrame,
-                              year: int = DEFAULT_YEAR, collation: str = "UNICODE_CI") -> DataFrame:
+                              year: int = DEFAULT_YEAR, collation: str = "UNICODE") -> DataFrame:
     """The quarter report ordered by department and job in dictionary order.
 
-    Names still merge only when equal byte for byte; the collation only orders the rows,
-    with binary order breaking ties between names the collation treats as equal.
+    Names still merge only when equal byte for byte; the collation only orders the rows.
+    Departments that it treats as equal keep apart in binary order, so the jobs of one
+    never mix with those of another.
     """
     rows = hired_by_quarter(hires, departments, jobs, year)
     return rows.orderBy(
-        F.collate("department", collation), F.collate("job", collation), "department", "job"
+        F.collate("department", collation), "department", F.collate("job", collation), "job"
     )
 
 
@@ -61,7 +61,7 @@ def departments_above_mean(hires: DataFrame, departments: DataFrame, year: int =
     """
     counts = hires_per_department(hires, year)
     above = R.above_mean(counts)
-    names = broadcast_if_small(departments.select(F.col("id").alias("department_id"), "department"))
+    names = departments.select(F.col("id").alias("department_id"), "department")
     return (
         above.join(names, "department_id")
         .select(F.col("department_id").alias("id"), "department", "hired")
@@ -100,8 +100,8 @@ def hires_dropped_from_reports(hires: DataFrame, departments: DataFrame, jobs: D
     """Per year: hires, those the quarter report keeps, and those dropped for a missing
     department or (with a department) a missing job."""
     by_ids = hires.groupBy(F.year("datetime").alias("year"), "department_id", "job_id").agg(F.count(F.lit(1)).alias("n"))
-    dept = broadcast_if_small(departments.select(F.col("id").alias("department_id")).distinct().withColumn("has_dept", F.lit(True)))
-    job = broadcast_if_small(jobs.select(F.col("id").alias("job_id")).distinct().withColumn("has_job", F.lit(True)))
+    dept = departments.select(F.col("id").alias("department_id")).distinct().withColumn("has_dept", F.lit(True))
+    job = jobs.select(F.col("id").alias("job_id")).distinct().withColumn("has_job", F.lit(True))
     flagged = by_ids.join(dept, "department_id", "left").join(job, "job_id", "left")
     has_dept = F.coalesce(F.col("has_dept"), F.lit(False))
     has_job = F.coalesce(F.col("has_job"), F.lit(False))

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirewright.contracts import HIRES, TableContract
-from hirewright.operators.broadcast import broadcast_if_small
-from hirewright.plans.load import StagedUploads
+from hirewright.plans.load import StagedUploads, fk_error
 from hirewright.sources.uploads import (
     csv_name_accepted,
     field_counts,
@@ -55,7 +54,7 @@ def readable_files(staged: StagedUploads) -> DataFrame:
 
 def scanned_records(staged: StagedUploads) -> DataFrame:
     """Data records of readable files, with their checks."""
-    files = broadcast_if_small(readable_files(staged))
+    files = readable_files(staged)
     return staged.records.where(F.col("record") > 0).join(files, "file_id")
 
 
@@ -67,7 +66,7 @@ def upload_csv_scan(uploads: DataFrame, contract: TableContract = HIRES) -> Data
         integrity_reason(F.col("body_reason"), F.col("header_fields"), F.col("max_fields")).isNull()
         & header_matches(F.col("header"), F.col("target_table"))
     ).select("file_id")
-    recs = raw_records(parsed).where(F.col("pos") > 0).join(broadcast_if_small(files), "file_id")
+    recs = raw_records(parsed).where(F.col("pos") > 0).join(files, "file_id")
     return recs.select("file_id", F.col("pos").cast("int").alias("record"), *text_record(F.col("fields"), contract))
 
 
@@ -127,14 +126,27 @@ def validate_hire_files(staged: StagedUploads) -> DataFrame:
     return validated_rows(staged).select("file_id", "record", *HIRES.columns)
 
 
-def rejected_records(staged: StagedUploads) -> DataFrame:
-    """The second output of validation: rejected records with their reason."""
-    reason = F.coalesce(F.col("error"), F.col("pre_status"))
-    return scanned_records(staged).where(F.col("pre_status").isNotNull()).select(
-        "file_id", "record", *texts(staged.records), F.col("pre_status").alias("status"), reason.alias("reason")
+def rejected_records(staged: StagedUploads, contract: TableContract = HIRES) -> DataFrame:
+    """The second output of validation: rejected records with their reason and fields as read."""
+    rejected = scanned_records(staged).where(F.col("name_ok") & F.col("pre_status").isin("invalid", "uncoercible"))
+    return rejected.select(
+        "file_id", "record", F.lit(contract.name).alias("table_name"),
+        F.coalesce("error", "pre_status").alias("reason"), F.array(*[F.col(f"t_{c}") for c in contract.columns]).alias("fields"),
     )
 
 
+def foreign_key_check(staged: StagedUploads, parents: dict[str, DataFrame], contract: TableContract = HIRES) -> DataFrame:
+    """Clean rows whose parent does not exist, each with the first missing parent's column."""
+    rows = validated_rows(staged).select("file_id", "record", "id", *[fk for fk, _ in contract.foreign_keys])
+    failed = F.lit(None).cast("string")
+    for fk, parent in reversed(contract.foreign_keys):
+        known = parents[parent].select(F.col("id").alias(fk), F.lit(True).alias(f"_has_{fk}")).distinct()
+        rows = rows.join(known, fk, "left")
+        failed = F.when(F.col(f"_has_{fk}").isNull(), F.lit(fk)).otherwise(failed)
+    rows = rows.withColumn("failed_key", failed).where(F.col("failed_key").isNotNull())
+    return rows.select("file_id", "record", "id", "failed_key", fk_error(contract).alias("error"))
+
+
 def column_limit_check(staged: StagedUploads) -> DataFrame:
     return validated_rows(staged).where(F.col("limit_column").isNotNull()).select(
         "file_id", "record", F.col("limit_column").alias("column")

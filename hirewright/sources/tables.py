@@ -4,11 +4,13 @@ A store keeps, per table, a list of read-only seed locations (such as an existin
 warehouse copy of the table) plus its own folder that loads append to, one sub-folder per
 load (``<root>/<table>/load=<id>``). Reading a table is the union of both. Appends are
 idempotent per key, so a load retried after a stop stores no key twice. Nothing stored is
-ever updated or deleted; resetting a table starts a new, empty store folder for it.
+ever updated or deleted; resetting a table starts a new, empty store folder for it, which
+the store remembers in ``<root>/_resets``.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass, field, replace
 
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hirewright.contracts import CONTRACTS, LOAD_ORDER, contract_for, dependents_of
+from hirewright.contracts import LOAD_ORDER, contract_for, dependents_of
 from hirewright.operators.keys import stored_key_hits
 
 
@@ -38,7 +40,22 @@ class HiringStore:
     def over(cls, spark: SparkSession, root: str, seed_dir: str | None = None, tables=LOAD_ORDER) -> "HiringStore":
         """A store under ``root`` whose tables start from ``<seed_dir>/<table>.parquet``."""
         seeds = {t: (f"{seed_dir}/{t}.parquet",) for t in tables} if seed_dir else {}
-        return cls(spark, root, seeds, {t: f"{root}/{t}" for t in LOAD_ORDER})
+        store = cls(spark, root, seeds, {t: f"{root}/{t}" for t in LOAD_ORDER})
+        if store.finished(f"{root}/_resets"):
+            latest = spark.read.parquet(f"{root}/_resets").groupBy("table").agg(F.max_by("folder", "turn").alias("folder"))
+            for row in latest.collect():  # one row per table at most
+                store = store._moved({row["table"]: row["folder"]})
+        return store
+
+    def finished(self, path: str) -> bool:
+        """True when a write to ``path`` has run to its end."""
+        jvm = self.spark._jvm
+        marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+        return marker.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(marker)
+
+    def _moved(self, folders: dict[str, str]) -> "HiringStore":
+        seeds = {t: p for t, p in self.seeds.items() if t not in folders}
+        return replace(self, seeds=seeds, folders=self.folders | folders)
 
     def folder(self, name: str) -> str:
         return self.folders.get(name, f"{self.root}/{name}")
@@ -93,23 +110,18 @@ class HiringStore:
     def reset(self, name: str) -> "HiringStore":
         """A store in which ``name`` and every table referring to it are empty.
 
-        The emptied tables get new folders; nothing stored is deleted, and the returned
-        store is the one to use from then on.
+        The emptied tables get new folders; nothing stored is deleted. The returned store
+        uses them, and so does every store opened on this root from then on.
         """
-        emptied = {name, *dependents_of(name)}
         epoch = uuid.uuid4().hex[:8]
-        seeds = {t: p for t, p in self.seeds.items() if t not in emptied}
-        folders = dict(self.folders)
-        for t in emptied:
-            folders[t] = f"{self.root}/{t}-{epoch}"
-        out = replace(self, seeds=seeds, folders=folders)
-        for t in emptied:
+        folders = {t: f"{self.root}/{t}-{epoch}" for t in {name, *dependents_of(name)}}
+        out = self._moved(folders)
+        for t in folders:
             out.create(t)
+        moves = self.spark.createDataFrame([(t, f, time.time_ns()) for t, f in folders.items()], "table string, folder string, turn long")
+        moves.coalesce(1).write.mode("append").parquet(f"{self.root}/_resets")
         return out
 
-    def table_names(self) -> tuple[str, ...]:
-        return tuple(t for t in LOAD_ORDER if t in CONTRACTS)
-
     # Side outputs of loads: quarantines, summaries and refused files, one folder per load.
     def side_path(self, kind: str, table: str, load_id: str, reason: str | None = None) -> str:
         parts = [self.root, f"_{kind}", table] + ([reason] if reason else []) + [f"load={load_id}"]
@@ -120,5 +132,8 @@ class HiringStore:
         df.write.mode("overwrite").parquet(path)
         return path
 
+    def has_side(self, kind: str, table: str, load_id: str, reason: str | None = None) -> bool:
+        return self.finished(self.side_path(kind, table, load_id, reason))
+
     def read_side(self, kind: str, table: str, load_id: str, reason: str | None = None) -> DataFrame:
         return self.spark.read.parquet(self.side_path(kind, table, load_id, reason))

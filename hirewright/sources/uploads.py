@@ -16,8 +16,9 @@ from hirewright.contracts import CONTRACTS, TableContract
 from hirewright.functions.text import unquote_field
 
 # One CSV record: unquoted runs without line ends, or quoted sections that may hold commas,
-# doubled quotes and line breaks. Empty lines produce no match and are skipped.
-RECORD_PATTERN = r'(?:[^"\r\n]++|"[^"]*+")++'
+# doubled quotes and line breaks. Lines end with LF or CRLF; a CR alone is text. Empty
+# lines produce no match and are skipped.
+RECORD_PATTERN = r'(?:[^"\r\n]++|\r(?!\n)|"[^"]*+")++'
 # One field of a record prefixed with a comma: the comma, then quoted sections or
 # unquoted text up to the next comma.
 FIELD_PATTERN = r',((?:[^",]++|"[^"]*+")*+)'
@@ -73,11 +74,14 @@ def parse_upload_files(uploads: DataFrame) -> DataFrame:
         reason.alias("body_reason"),
         body.alias("_body"),
     )
+    # Skipped like all empty lines, but as the first line it sets the field count.
+    blank_start = F.when(F.col("_body").rlike(r"^\r?\n"), F.array(F.lit(""))).otherwise(F.array().cast("array<string>"))
+    records = F.concat(blank_start, F.regexp_extract_all(F.col("_body"), F.lit(RECORD_PATTERN), 0))
     first_line = F.regexp_extract(F.col("_body"), r"^([^\n]*)", 1)
     return staged.select(
         *FILE_COLUMNS, "name_ok", "body_reason",
         F.regexp_replace(first_line, r"\r$", "").alias("header"),
-        F.when(F.col("body_reason").isNull(), F.regexp_extract_all(F.col("_body"), F.lit(RECORD_PATTERN), 0)).alias("records"),
+        F.when(F.col("body_reason").isNull(), records).alias("records"),
     )
 
 
