@@ -96,38 +96,87 @@ def build_index(docs: DataFrame, vocabulary: np.ndarray, shortest: int, key: str
     return docs.select(key, text).mapInArrow(scan, f"`{key}` {kind}, n_words long, postings array<struct<pos: int, term: long>>")
 
 
-def match_windows(index: DataFrame, windows: DataFrame) -> DataFrame:
+class Lookup:
+    """The windows of one benchmark block, with the rarest words that lead to them."""
+
+    def __init__(self, windows: pa.Table, frequency: dict[int, int]):
+        terms = windows.column("terms").to_pylist()
+        self.ids = windows.column("window").to_numpy()
+        self.length = np.array([len(t) for t in terms], dtype=np.int64)
+        self.spare = np.where(self.length == WINDOW, WINDOW - NEAR, 0)  # words that may be out of place
+        self.offset, self.term = np.zeros((2, len(terms), WINDOW), dtype=np.int64)
+        leads = []
+        for window, words in enumerate(terms):
+            rarest = sorted(range(len(words)), key=lambda i: (frequency.get(words[i], 0), i))
+            self.offset[window, : len(words)] = rarest
+            self.term[window, : len(words)] = [words[i] for i in rarest]
+            # With so many words out of place at most, one of the next rarest is in place.
+            leads += [(words[i], window, i) for i in rarest[: self.spare[window] + 1]]
+        self.leads = np.array(sorted(leads), dtype=np.int64).reshape(-1, 3)
+
+    def places(self, at: np.ndarray, term: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, ...]:
+        """(posting, window, start, exact) of all matches among postings sorted by place.
+
+        ``begin`` is the place of the first word of each posting's document.
+        """
+        low, high = (np.searchsorted(self.leads[:, 0], term, side) for side in ("left", "right"))
+        posting = np.repeat(np.arange(len(at)), high - low)
+        lead = np.arange(len(posting)) - np.repeat(np.cumsum(high - low) - high, high - low)
+        window, start = self.leads[lead, 1], at[posting] - self.leads[lead, 2]
+        missed = np.zeros(len(posting), dtype=np.int64)
+        alive = start >= begin[posting]
+        for rank in range(WINDOW):
+            posting, window, start, missed = (x[alive] for x in (posting, window, start, missed))
+            place = start + self.offset[window, rank]
+            found = np.minimum(np.searchsorted(at, place), len(at) - 1)
+            there = (at[found] == place) & (term[found] == self.term[window, rank])
+            missed += ~there & (rank < self.length[window])
+            alive = missed <= self.spare[window]
+        posting, window, start, missed = (x[alive] for x in (posting, window, start, missed))
+        once = np.unique(np.column_stack([start, window]), axis=0, return_index=True)[1]
+        return posting[once], window[once], start[once], missed[once] == 0
+
+
+def match_windows(index: DataFrame, lookup: Lookup) -> DataFrame:
     """Places where windows stand: _row, window, start, length and exact.
 
-    ``index`` has _row and postings, ``windows`` has window (an id) and terms.
+    A document's lists are intersected where the document lies, so no posting is moved.
     """
-    postings = index.select("_row", F.inline("postings"))
-    terms = windows.select("window", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
-    frequency = postings.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    rank = F.struct(F.coalesce("n", F.lit(0)).alias("n"), "offset", "term")
-    ranked = terms.join(frequency, "term", "left").groupBy("window", "length").agg(F.sort_array(F.collect_list(rank)).alias("ranked"))
-    needed = F.when(F.col("length") == WINDOW, NEAR).otherwise(F.col("length"))
-    # With at most length - needed words out of place, one of the next rarest is in place.
-    ranked = saved(ranked.withColumn("needed", needed), "phrase-windows")
-    rarest = ranked.select("window", F.inline(F.expr("slice(ranked, 1, length - needed + 1)"))).drop("n")
-    starts = postings.join(rarest, "term").select("_row", "window", (F.col("pos") - F.col("offset")).alias("start")).distinct()
-    starts = starts.where(F.col("start") >= 0)
-    every = starts.join(ranked, "window").select("_row", "window", "start", "length", "needed", F.inline("ranked"))
-    placed = every.withColumn("pos", F.col("start") + F.col("offset")).join(postings, ["_row", "pos", "term"])
-    counted = placed.groupBy("_row", "window", "start", "length", "needed").agg(F.count(F.lit(1)).alias("in_place"))
-    return counted.where(F.col("in_place") >= F.col("needed")).select(
-        "_row", "window", "start", "length", (F.col("in_place") == F.col("length")).alias("exact")
-    )
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(0, batch.num_rows, 200):
+                part = batch.slice(row, 200)
+                lists = part.column("postings")
+                flat, owner = lists.flatten(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
+                if not len(flat):
+                    continue
+                words = part.column("n_words").to_numpy() + WINDOW  # room between documents
+                begin = (np.cumsum(words) - words)[owner]
+                at = flat.field("pos").to_numpy() + begin
+                posting, window, start, exact = lookup.places(at, flat.field("term").to_numpy(), begin)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        part.column("_row").take(pa.array(owner[posting])), pa.array(lookup.ids[window]),
+                        pa.array(start - begin[posting]), pa.array(lookup.length[window]), pa.array(exact),
+                    ],
+                    ["_row", "window", "start", "length", "exact"],
+                )
+
+    rows = index.select("_row", "n_words", "postings").where(F.size("postings") > 0)
+    return rows.mapInArrow(search, "_row long, window long, start long, length long, exact boolean")
 
 
 def _search(docs: DataFrame, windows: DataFrame, key: str, text: str) -> tuple[DataFrame, DataFrame]:
-    """(index with _row, matches with items) for one block of the benchmark."""
-    terms = windows.select(F.explode("terms").alias("term")).distinct().toArrow().column("term").to_numpy()
-    shortest = windows.agg(F.min(F.size("terms"))).first()[0] or WINDOW
-    index = build_index(docs, np.sort(terms.astype(np.int64).view(np.uint64)), shortest, key, text)
+    """(index with _row, matches) for one block of the benchmark, whose size is bounded."""
+    block = windows.select(F.xxhash64("terms").alias("window"), "terms").distinct().toArrow()
+    terms = np.unique(block.column("terms").combine_chunks().flatten().to_numpy().view(np.uint64))
+    shortest = min(map(len, block.column("terms").to_pylist()), default=WINDOW)
+    index = build_index(docs, terms, shortest, key, text)
     index = saved(index.withColumn("_row", F.monotonically_increasing_id()), "phrase-index")
-    distinct = windows.select(F.xxhash64("terms").alias("window"), "terms").distinct()
-    return index, saved(match_windows(index, distinct), "phrase-matches")
+    counts = index.select(F.explode("postings.term").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n")).toArrow()
+    frequency = dict(zip(counts.column("term").to_pylist(), counts.column("n").to_pylist()))
+    return index, saved(match_windows(index, Lookup(block, frequency)), "phrase-matches")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id") -> DataFrame:
