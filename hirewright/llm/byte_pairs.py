@@ -53,7 +53,9 @@ class BytePairs:
         self.ids = vocab
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in merges)
         self.merges = [(vocab[left], vocab[right], vocab[left + right]) for left, right in pairs]
-        self.ranks = {left << 32 | right: rank for rank, (left, right, _) in enumerate(self.merges)}
+        self.ranks: list[dict[int, int]] = [{} for _ in range(max(vocab.values()) + 1)]  # by left, then right symbol
+        for rank, (left, right, _) in enumerate(self.merges):
+            self.ranks[left][right] = rank
         values = {c: b for b, c in letters.items()}
         self.bytes = {i: bytes(values[c] for c in token) for token, i in vocab.items()}
         self.special = {t["content"]: t["id"] for t in added}
@@ -69,27 +71,27 @@ class BytePairs:
         A queue entry is the merge's rank times the piece's length, plus the left symbol's
         position, so entries order as plain numbers.
         """
-        n, rank_of = len(symbols), self.ranks.get
-        ranks = map(rank_of, [left << 32 | right for left, right in zip(symbols, symbols[1:])])
-        queue = [rank * n + i for i, rank in enumerate(ranks) if rank is not None]
+        n, ranks, merges, pop, push = len(symbols), self.ranks, self.merges, heapq.heappop, heapq.heappush
+        pairs = enumerate(zip(symbols, symbols[1:]))
+        queue = [ranks[left][right] * n + i for i, (left, right) in pairs if right in ranks[left]]
         if not queue:
             return symbols
         heapq.heapify(queue)
         before, after = list(range(-1, n)), list(range(1, n + 1))
         while queue:
-            rank, i = divmod(heapq.heappop(queue), n)
-            left, right, merged = self.merges[rank]
+            rank, i = divmod(pop(queue), n)
+            left, right, merged = merges[rank]
             j = after[i]
             if symbols[i] != left or j == n or symbols[j] != right:
                 continue  # stale: one of the two has been merged since
             symbols[i], symbols[j] = merged, -1
             k = after[i] = after[j]
             before[k] = i
-            if k < n and (rank := rank_of(merged << 32 | symbols[k])) is not None:
-                heapq.heappush(queue, rank * n + i)
+            if k < n and symbols[k] in ranks[merged]:
+                push(queue, ranks[merged][symbols[k]] * n + i)
             h = before[i]
-            if h >= 0 and (rank := rank_of(symbols[h] << 32 | merged)) is not None:
-                heapq.heappush(queue, rank * n + h)
+            if h >= 0 and merged in ranks[symbols[h]]:
+                push(queue, ranks[symbols[h]][merged] * n + h)
         return [s for s in symbols if s >= 0]
 
     def _piece(self, piece: str) -> list[int]:
