@@ -195,7 +195,7 @@ def leader_pairs(members: DataFrame) -> DataFrame:
 
 
 def cross_links(members: DataFrame, nodes: DataFrame, docs: DataFrame, text: str = "text") -> DataFrame:
-    """Links between bucket members of different components, one for each node and component at least.
+    """Pairs (a, b) of components that a link between members of one bucket joins.
 
     ``members`` has bucket, node and component. Members of a bucket's largest component only
     meet the others, never each other. Both sides are cut into blocks, and each pair of
@@ -231,7 +231,7 @@ def cross_links(members: DataFrame, nodes: DataFrame, docs: DataFrame, text: str
             for k in at[band[shared] == bucket].tolist():
                 if parts[k] not in linked and similar(shingles, sets[k]):
                     linked.add(parts[k])
-                    found.append((min(node, ids[k]), max(node, ids[k])))
+                    found.append((min(part, parts[k]), max(part, parts[k])))
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return rows.groupBy("bucket", "low", "high").applyInPandas(compare, "a long, b long").distinct()
@@ -259,11 +259,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     components = connect(links)
     placed = members.where("n > 2").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     more = saved(cross_links(saved(placed.select("bucket", "node", "component"), "near-placed"), nodes, texts, text), "near-more")
-    if not more.isEmpty():
-        components = connect(links.unionByName(more))
+    joined = connect(more).toDF("component", "whole")
 
-    known = saved(classes.join(components.withColumnRenamed("node", "first"), "first", "left"), "near-known")
-    known = known.select("set_a", "set_b", F.coalesce("component", "first").alias("_component"))
+    known = classes.join(components.toDF("first", "component"), "first", "left").withColumn("component", F.coalesce("component", "first"))
+    known = saved(known.join(joined, "component", "left"), "near-known")
+    known = known.select("set_a", "set_b", F.coalesce("whole", "component").alias("_component"))
     out = sketches.select("node", "n_shingles", "set_a", "set_b").join(known, ["set_a", "set_b"], "left")
     component = F.when(F.col("n_shingles") > 0, F.col("_component")).otherwise(F.col("node"))
     out = out.select(F.col("node").alias(key), "n_shingles", component.alias("component_id"))
