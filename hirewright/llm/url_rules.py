@@ -1,9 +1,11 @@
 """Allow and block verdicts for URLs, from given rules and from rules mined out of them.
 
-A given rule names a host and the start of a path. URLs that given rules decide serve as
-labels: FP-growth finds combinations of URL tokens (host labels and path segments) that
-go with one verdict often enough and surely enough. Those association rules decide the
-URLs that no given rule fits. They are looked up by their rarest token.
+A given rule names a host and the start of a path. URLs on the hosts that given rules name
+serve as labels: those that a rule fits have its verdict, the others were left out of the
+rules and have the verdict of URLs without a rule. FP-growth finds combinations of URL
+tokens (host labels and path segments) that go with one verdict often enough and surely
+enough. Those association rules decide the URLs that no given rule fits. They are looked
+up by their rarest token.
 """
 
 from __future__ import annotations
@@ -39,6 +41,14 @@ def given_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str]]
     return rule, verdict
 
 
+def on_named_host(host: Column, rules: Sequence[tuple[str, str, str]]) -> Column:
+    """Whether a given rule names the host, whatever the path."""
+    named = F.lit(False)
+    for rule_host in sorted({r[1] for r in rules}):
+        named = named | (host == rule_host) | host.endswith(f".{rule_host}")
+    return named
+
+
 def url_tokens(host: Column, path: Column) -> Column:
     """Distinct tokens: each label of the host and each segment of the path."""
     labels = F.transform(F.split(host, r"\."), lambda t: F.concat(F.lit("host="), t))
@@ -85,7 +95,9 @@ def judge_urls(
     rows = pages.select(key, F.coalesce(F.col(url), F.lit("")).alias("url"), host.alias("host"), path.alias("path"))
     rule, verdict = given_rule(F.col("host"), F.col("path"), rules)
     rows = saved(rows.withColumn("rule", rule).withColumn("given", verdict).withColumn("tokens", url_tokens(F.col("host"), F.col("path"))), "urls")
-    mined = mine_rules(rows.where(F.col("given").isNotNull()).select("tokens", F.col("given").alias("verdict")))
+    # Without the pages that rules for a host leave out, a few blocked folders would block all of it.
+    labelled = rows.where(on_named_host(F.col("host"), rules))
+    mined = mine_rules(labelled.select("tokens", F.coalesce("given", F.lit(otherwise)).alias("verdict")))
     unknown = rows.where(F.col("given").isNull()).select("url", "tokens").distinct()
     judged = saved(apply_rules(unknown, mined), "url-verdicts")
     return rows.join(judged, "url", "left").select(key, "host", "path", "rule", F.coalesce("given", "mined", F.lit(otherwise)).alias("verdict"))
