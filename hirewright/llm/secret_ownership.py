@@ -3,8 +3,9 @@
 Three exact patterns always count as secrets: assignments, cloud access keys and long
 hexadecimal strings. Besides these, every long mixed string is a candidate. Candidates
 are hashed and counted over the whole corpus by distinct repository and distinct owner: a
-string that several owners carry is a copied example, one that a single owner carries
-looks live and is reported too.
+string that several owners carry in texts of their own is marked as a copied example, one
+that a single owner carries looks live. Copies of one text count once, as a mirrored
+document does not make its key public knowledge.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirewright.llm.columns import text_mark
 from hirewright.llm.scratch import saved
 
 ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
@@ -74,12 +76,14 @@ def find_spans(df: DataFrame, key: str = "doc_id", text: str = "text", keep: tup
 def ownership(spans: DataFrame, repository: str, owner: str) -> DataFrame:
     """Per secret digest, the number of distinct repositories and owners that carry it.
 
-    Rows are first reduced to one per digest, repository and owner, before and after the
-    shuffle, so a string copied into very many texts costs no more than its owners.
-    A null repository or owner counts as one of its own.
+    ``spans`` has the fingerprint of each text as ``_text``. Copies of a text all count for
+    the first of their repositories and its owner. Rows are reduced to one per digest and
+    text, then to one per digest and owner, before and after each shuffle. A null
+    repository or owner counts as one of its own.
     """
     named = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("\0"))
-    each = spans.select(F.explode("spans.digest").alias("digest"), named(repository).alias("repo"), named(owner).alias("owner")).distinct()
+    each = spans.select(F.explode("spans.digest").alias("digest"), "_text", named(repository).alias("repo"), named(owner).alias("owner"))
+    each = each.groupBy("digest", "_text").agg(F.min(F.struct("repo", "owner")).alias("first")).select("digest", "first.*")
     repos = each.groupBy("digest", "repo").agg(F.lit(1).alias("one")).groupBy("digest").agg(F.count("one").alias("n_repos"))
     owners = each.groupBy("digest", "owner").agg(F.lit(1).alias("one")).groupBy("digest").agg(F.count("one").alias("n_owners"))
     return repos.join(owners, "digest")
@@ -95,18 +99,18 @@ def find_secrets(
 ) -> DataFrame:
     """Per row: ``key`` and ``secrets``, an array of (start, kind, end, digest, n_repos, n_owners, live).
 
-    Exact matches always stay. A candidate stays when fewer than ``shared_by`` owners carry
-    it. ``live`` is true for every secret that fewer than ``shared_by`` owners carry.
+    ``live`` is true for every secret that fewer than ``shared_by`` owners carry; the others
+    are copied examples, and stay in the result as such.
     Repeated rows and repeated keys each keep their own result row.
     """
     names = tuple(dict.fromkeys((repository, owner)))
-    spans = find_spans(df, key, text, names).withColumn("_row", F.monotonically_increasing_id())
+    marked = df.withColumn("_text", text_mark(F.col(text)))
+    spans = find_spans(marked, key, text, (*names, "_text")).withColumn("_row", F.monotonically_increasing_id())
     spans = saved(spans, "secret-spans")
     counts = saved(ownership(spans, repository, owner), "secret-owners")
     each = spans.where(F.size("spans") > 0).select("_row", F.explode("spans").alias("s"))
     each = each.select("_row", "s.*").join(counts, "digest")
     live = F.col("n_owners") < shared_by
-    each = each.where(live | (F.col("kind") != "candidate"))
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int")
     secret = F.struct("start", order.alias("rank"), "kind", "end", "digest", "n_repos", "n_owners", live.alias("live"))
     found = each.groupBy("_row").agg(F.sort_array(F.collect_list(secret)).alias("secrets"))
