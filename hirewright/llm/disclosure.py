@@ -5,7 +5,8 @@ out is not always enough: a rare name next to one address in text after text ide
 its owner. So for every protected value the corpus tells how much each nearby word
 reveals: the pointwise mutual information of word and value, as a share of the value's
 own information content. A share of 1 means that the word never occurs without the value.
-Words above a first threshold are generalised, those above a second are removed.
+Words above a first threshold are generalised, those above a second are removed, wherever
+they stand: far from the value and in texts without it, too.
 """
 
 from __future__ import annotations
@@ -38,7 +39,6 @@ REMOVE_AT = 0.95
 BLOCK = 512
 
 SPAN = "struct<start: int, rank: int, kind: string, end: int, value: string>"
-TERMS = "array<struct<start: int, end: int, entity: string, term: string, context: bigint>>"
 
 
 def running_total(values: Column) -> Column:
@@ -117,7 +117,7 @@ def personal_spans(text: Column) -> Column:
 
 
 def nearby_terms(text: Column, spans: Column) -> Column:
-    """Words around each personal value that are not part of any: start, end, entity, term, context.
+    """Words around each personal value that are not part of any: entity, term, context.
 
     ``context`` identifies the passage's text, so that copies of a passage count once.
     """
@@ -134,8 +134,6 @@ def nearby_terms(text: Column, spans: Column) -> Column:
             lambda part: F.transform(
                 F.filter(matches(part, TERM), lambda m: ~cut(part, m) & ~taken(m)),
                 lambda m: F.struct(
-                    (low + m["start"]).alias("start"),
-                    (low + m["end"]).alias("end"),
                     F.concat_ws(":", span["kind"], span["value"]).alias("entity"),
                     F.lower(m["value"]).alias("term"),
                     F.xxhash64(part).alias("context"),
@@ -155,7 +153,7 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
 def revealing_terms(docs: DataFrame, nearby: DataFrame, text: str = "text") -> DataFrame:
     """Word and value pairs above the first threshold: entity, term, share.
 
-    ``nearby`` has the words around personal values (``TERMS``) of all documents. Words that
+    ``nearby`` has the words around personal values of all documents. Words that
     meet no value in ``MIN_CONTEXTS`` different passages reveal nothing; for the others
     all documents are counted.
     """
@@ -172,17 +170,32 @@ def revealing_terms(docs: DataFrame, nearby: DataFrame, text: str = "text") -> D
     return pairs.where(F.col("share") >= GENERALISE_AT).select("entity", "term", "share")
 
 
-def term_spans(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Per text fingerprint ``_text``: ``_extra``, the spans of its revealing words."""
+def terms_by_text(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Per text fingerprint ``_text``: the revealing words in it, as arrays ``_terms`` (all) and ``_remove``.
+
+    Texts without such words have no row.
+    """
     found = scan(docs.select(text), text).where(F.size("_spans") > 0)
-    found = found.select("_text", nearby_terms(F.col(text), F.col("_spans")).alias("_terms"))
-    nearby = saved(found, "disclosure-nearby")
-    risky = saved(revealing_terms(docs, nearby, text), "disclosure-risky")
-    placed = nearby.select("_text", F.inline("_terms")).join(risky, ["entity", "term"])
-    placed = placed.groupBy("_text", "start", "end").agg(F.max("share").alias("share"))
-    action = F.when(F.col("share") >= REMOVE_AT, F.lit("remove")).otherwise(F.lit("generalise"))
-    span = F.struct("start", F.lit(4).alias("rank"), F.lit("term").alias("kind"), "end", action.alias("value")).cast(SPAN)
-    return saved(placed.groupBy("_text").agg(F.collect_list(span).alias("_extra")), "disclosure-terms")
+    nearby = saved(found.select(nearby_terms(F.col(text), F.col("_spans")).alias("_terms")), "disclosure-nearby")
+    risky = revealing_terms(docs, nearby, text).groupBy("term").agg(F.max("share").alias("share"))
+    risky = saved(risky, "disclosure-risky")
+    words = docs.select(text_mark(F.col(text)).alias("_text"), F.explode(F.array_distinct(F.split(text, r"[^\p{L}\p{N}]+"))).alias("word"))
+    placed = words.select("_text", F.lower("word").alias("term")).join(risky, "term")
+    removed = F.when(F.col("share") >= REMOVE_AT, F.col("term"))
+    terms = placed.groupBy("_text").agg(F.collect_set("term").alias("_terms"), F.collect_set(removed).alias("_remove"))
+    return saved(terms, "disclosure-terms")
+
+
+def with_terms(text: Column, spans: Column, terms: Column, remove: Column) -> Column:
+    """``spans`` and every place of the words ``terms`` outside them, sorted; ``terms`` may be null."""
+    listed = lambda m: F.array_contains(terms, F.lower(m["value"]))
+    free = lambda m: ~F.exists(spans, lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))
+    action = lambda m: F.when(F.array_contains(remove, F.lower(m["value"])), "remove").otherwise("generalise")
+    places = F.transform(
+        F.filter(matches(text, TERM), lambda m: listed(m) & free(m)),
+        lambda m: F.struct(m["start"].alias("start"), F.lit(4).alias("rank"), F.lit("term").alias("kind"), m["end"].alias("end"), action(m).alias("value")),
+    )
+    return F.when(terms.isNull(), spans).otherwise(F.sort_array(F.concat(spans, places)))
 
 
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -191,9 +204,9 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     Each row keeps its place, repeated rows too; a null or empty text has no spans. For a
     revealing word, ``value`` says what is to be done with it: generalise or remove.
     """
-    found = scan(docs, text).join(term_spans(docs, text), "_text", "left")
-    extra = F.coalesce("_extra", F.array().cast(f"array<{SPAN}>"))
-    return found.withColumn("spans", F.sort_array(F.concat("_spans", extra))).drop("_spans", "_text", "_extra")
+    found = scan(docs, text).join(terms_by_text(docs, text), "_text", "left")
+    spans = with_terms(F.col(text), F.col("_spans"), F.col("_terms"), F.col("_remove"))
+    return found.withColumn("spans", spans).drop("_spans", "_text", "_terms", "_remove")
 
 
 def redact(text: Column, spans: Column) -> Column:
@@ -218,9 +231,9 @@ def redact(text: Column, spans: Column) -> Column:
 def sanitise(docs: DataFrame, text: str = "text") -> DataFrame:
     """The documents with personal data and revealing words taken out of ``text``."""
     found = packed(docs, _spans=personal_spans(F.coalesce(F.col(text), F.lit(""))), _text=text_mark(F.col(text)))
-    found = found.join(term_spans(docs, text), "_text", "left")
-    extra = F.coalesce("_extra", F.array().cast(f"array<{SPAN}>"))
-    clean = redact(F.col("row")[text], F.sort_array(F.concat("_spans", extra)))
+    found = found.join(terms_by_text(docs, text), "_text", "left")
+    content = F.col("row")[text]
+    clean = let(with_terms(content, F.col("_spans"), F.col("_terms"), F.col("_remove")), lambda spans: redact(content, spans))
     return found.select(*[(clean if c == text else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
