@@ -72,7 +72,7 @@ def _dense(known: np.ndarray, bounds: np.ndarray, shortest: int) -> np.ndarray:
 
 
 def build_index(docs: DataFrame, vocabulary: np.ndarray, shortest: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: ``key``, n_words and postings, an array of (pos, term) of the words worth keeping."""
+    """Per document: its number ``_row``, ``key``, n_words and postings, an array of (pos, term) of the words worth keeping."""
     posting = pa.list_(pa.struct([("pos", pa.int32()), ("term", pa.int64())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,12 +88,15 @@ def build_index(docs: DataFrame, vocabulary: np.ndarray, shortest: int, key: str
                 local = at - np.repeat(first[:-1], np.diff(cuts))
                 found = pa.StructArray.from_arrays([pa.array(local.astype(np.int32)), pa.array(words[at].view(np.int64))], ["pos", "term"])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(key)[row:end], pa.array(np.diff(first)), pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), found).cast(posting)],
-                    [key, "n_words", "postings"],
+                    [
+                        batch.column("_row")[row:end], batch.column(key)[row:end], pa.array(np.diff(first)),
+                        pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), found).cast(posting),
+                    ],
+                    ["_row", key, "n_words", "postings"],
                 )
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(scan, f"`{key}` {kind}, n_words long, postings array<struct<pos: int, term: long>>")
+    return docs.select("_row", key, text).mapInArrow(scan, f"_row long, `{key}` {kind}, n_words long, postings array<struct<pos: int, term: long>>")
 
 
 class Lookup:
@@ -168,12 +171,11 @@ def match_windows(index: DataFrame, lookup: Lookup) -> DataFrame:
 
 
 def _search(docs: DataFrame, windows: DataFrame, key: str, text: str) -> tuple[DataFrame, DataFrame]:
-    """(index with _row, matches) for one block of the benchmark, whose size is bounded."""
+    """(index, matches) for one block of the benchmark, whose size is bounded."""
     block = windows.select(F.xxhash64("terms").alias("window"), "terms").distinct().toArrow()
     terms = np.unique(block.column("terms").combine_chunks().flatten().to_numpy().view(np.uint64))
     shortest = min(map(len, block.column("terms").to_pylist()), default=WINDOW)
-    index = build_index(docs, terms, shortest, key, text)
-    index = saved(index.withColumn("_row", F.monotonically_increasing_id()), "phrase-index")
+    index = saved(build_index(docs, terms, shortest, key, text), "phrase-index")
     counts = index.select(F.explode("postings.term").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n")).toArrow()
     frequency = dict(zip(counts.column("term").to_pylist(), counts.column("n").to_pylist()))
     return index, saved(match_windows(index, Lookup(block, frequency)), "phrase-matches")
@@ -188,6 +190,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     """
     windows = saved(benchmark_windows(benchmark, item), "benchmark-windows")
     blocks = 1 + (windows.count() * WINDOW) // BLOCK_WORDS
+    docs = docs.select(key, text).withColumn("_row", F.monotonically_increasing_id())
+    if blocks > 1:  # numbers depend on how the files are split, which may change from pass to pass
+        docs = saved(docs, "phrase-documents")
     index, matches = None, None
     for block in range(blocks):
         part = windows.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block)
