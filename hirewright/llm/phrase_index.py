@@ -1,9 +1,9 @@
-"""Benchmark passages in training texts, found with a positional inverted index.
+"""Benchmark passages in training texts, found with a positional index of each document.
 
-The index stores, per word, where it stands in which document. A benchmark window (ten
-consecutive words) is looked up by its rarest words: their positions, less the words'
-offsets in the window, give the places where the window may start. There the lists of
-all its words are intersected. All words in place make an exact match; nearly all make a
+The index stores, per document, which words stand where. Benchmark windows (ten
+consecutive words) are listed by their rarest words. Where a document has such a word, its
+position, less the word's offset in the window, gives the place where the window may start.
+There all words of the window are compared. All words in place make an exact match; nearly all make a
 proximity match.
 
 The index only keeps words that can take part in a match: words that the benchmark uses,
