@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirewright.llm import byte_pairs, disclosure, extendible, near_duplicates, passage_attention
+from hirewright.llm import byte_pairs, disclosure, exact_copies, extendible, near_duplicates, passage_attention
 from hirewright.llm import phrase_index, repeated_passages, risk_rules, secret_ownership, url_rules
 from hirewright.session import configure
 
@@ -83,3 +83,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in each document, live-looking ones told from copied examples."""
     return secret_ownership.secret_digests(secret_ownership.find_secrets(table(spark, data_dir, "documents")))
+
+
+def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are copies of each other, and which one stays."""
+    return exact_copies.exact_copies(table(spark, data_dir, "documents"), hash_all=True)
