@@ -32,6 +32,7 @@ from hirewright.operators.validate import check_records
 from hirewright.sources.tables import HiringStore
 from hirewright.sources.uploads import (
     FILE_COLUMNS,
+    field_counts,
     integrity_reason,
     parse_upload_files,
     pre_count_verdict,
@@ -80,20 +81,15 @@ def checked_records(parsed: DataFrame, contract: TableContract) -> DataFrame:
 def file_verdicts(parsed_files: DataFrame, records: DataFrame, contract: TableContract | None,
                   max_rows: int | None) -> DataFrame:
     """Per upload: integrity reason, verdict before and after the row count, usable rows."""
-    counts = records.groupBy("file_id").agg(
-        F.max(F.when(F.col("record") == 0, F.col("nfields"))).alias("header_fields"),
-        F.max(F.when(F.col("record") > 0, F.col("nfields"))).alias("max_fields"),
-        F.count_if((F.col("record") > 0) & F.col("pre_status").isNull()).alias("usable"),
-    )
-    files = parsed_files.join(counts, "file_id", "left").withColumn(
-        "integrity_reason", integrity_reason(F.col("body_reason"), F.col("header_fields"), F.col("max_fields"))
-    )
+    usable = F.count_if((F.col("record") > 0) & F.col("pre_status").isNull()).alias("usable")
+    counts = field_counts(records, "record", F.col("nfields"), usable)
+    files = parsed_files.join(counts, "file_id", "left").withColumn("integrity_reason", integrity_reason())
     files = files.withColumn("pre_verdict", pre_count_verdict(files, contract))
     files = files.withColumn("usable", F.when(F.col("pre_verdict").isNull(), F.coalesce(F.col("usable"), F.lit(0))))
     size_verdict = F.when(F.col("usable") == 0, F.lit("no_rows"))
     if max_rows is not None:
         size_verdict = size_verdict.when(F.col("usable") > max_rows, F.lit("too_many_rows"))
-    return files.withColumn("verdict", F.coalesce(F.col("pre_verdict"), size_verdict)).drop("header_fields", "max_fields")
+    return files.withColumn("verdict", F.coalesce(F.col("pre_verdict"), size_verdict)).drop("header_fields", "first_fields", "max_fields")
 
 
 def file_ranks(uploads: DataFrame) -> DataFrame:

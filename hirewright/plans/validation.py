@@ -30,7 +30,7 @@ def file_integrity(uploads: DataFrame) -> DataFrame:
     parsed = parse_upload_files(uploads)
     counts = field_counts(raw_records(parsed))
     files = parsed.drop("records").join(counts, "file_id", "left")
-    reason = integrity_reason(F.col("body_reason"), F.col("header_fields"), F.col("max_fields"))
+    reason = integrity_reason()
     return files.select("file_id", "target_table", "header", reason.alias("reason"), reason.isNull().alias("ok"))
 
 
@@ -45,11 +45,8 @@ def header_check(uploads: DataFrame) -> DataFrame:
 
 
 def readable_files(staged: StagedUploads) -> DataFrame:
-    """Files of the staged table that are sound and carry the right header (any extension)."""
-    files = staged.files.where(
-        F.col("integrity_reason").isNull() & header_matches(F.col("header"), F.col("target_table"))
-    )
-    return files.select("file_id", "name_ok", "pre_verdict", "verdict")
+    """Files of the staged table that have a CSV name, are sound and carry the right header."""
+    return staged.files.where(F.col("pre_verdict").isNull()).select("file_id", "verdict")
 
 
 def scanned_records(staged: StagedUploads) -> DataFrame:
@@ -63,8 +60,7 @@ def upload_csv_scan(uploads: DataFrame, contract: TableContract = HIRES) -> Data
     parsed = parse_upload_files(uploads.where(F.col("target_table") == contract.name))
     counts = field_counts(raw_records(parsed))
     files = parsed.drop("records").join(counts, "file_id", "left").where(
-        integrity_reason(F.col("body_reason"), F.col("header_fields"), F.col("max_fields")).isNull()
-        & header_matches(F.col("header"), F.col("target_table"))
+        F.col("name_ok") & integrity_reason().isNull() & header_matches(F.col("header"), F.col("target_table"))
     ).select("file_id")
     recs = raw_records(parsed).where(F.col("pos") > 0).join(files, "file_id")
     return recs.select("file_id", F.col("pos").cast("int").alias("record"), *text_record(F.col("fields"), contract))
@@ -119,7 +115,7 @@ def uncoercible_rows(staged: StagedUploads) -> DataFrame:
 def validated_rows(staged: StagedUploads) -> DataFrame:
     """Clean typed rows: records of accepted files that are neither blank, invalid nor
     uncoercible, whatever the file's row count. Repeated ids stay."""
-    return scanned_records(staged).where(F.col("name_ok") & F.col("pre_status").isNull())
+    return scanned_records(staged).where(F.col("pre_status").isNull())
 
 
 def validate_hire_files(staged: StagedUploads) -> DataFrame:
@@ -128,7 +124,7 @@ def validate_hire_files(staged: StagedUploads) -> DataFrame:
 
 def rejected_records(staged: StagedUploads, contract: TableContract = HIRES) -> DataFrame:
     """The second output of validation: rejected records with their reason and fields as read."""
-    rejected = scanned_records(staged).where(F.col("name_ok") & F.col("pre_status").isin("invalid", "uncoercible"))
+    rejected = scanned_records(staged).where(F.col("pre_status").isin("invalid", "uncoercible"))
     return rejected.select(
         "file_id", "record", F.lit(contract.name).alias("table_name"),
         F.coalesce("error", "pre_status").alias("reason"), F.array(*[F.col(f"t_{c}") for c in contract.columns]).alias("fields"),

@@ -92,19 +92,6 @@ def raw_records(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return exploded.select("file_id", *keep, "pos", split_fields(F.col("_rec")).alias("fields"))
 
 
-def field_counts(records: DataFrame) -> DataFrame:
-    """Per file: the header record's field count and the largest data record's."""
-    return records.groupBy("file_id").agg(
-        F.max(F.when(F.col("pos") == 0, F.size("fields"))).alias("header_fields"),
-        F.max(F.when(F.col("pos") > 0, F.size("fields"))).alias("max_fields"),
-    )
-
-
-def integrity_reason(body_reason: Column, header_fields: Column, max_fields: Column) -> Column:
-    """First of empty_file, bad_encoding, unclosed_quote, too_many_fields; null when sound."""
-    return F.coalesce(body_reason, F.when(max_fields > header_fields, F.lit("too_many_fields")))
-
-
 def expected_header(target_table: Column) -> Column:
     """The header a file must carry for its target table; null for an unknown table."""
     expr = None
@@ -118,6 +105,30 @@ def header_matches(header: Column, target_table: Column) -> Column:
     return F.coalesce(header == expected_header(target_table), F.lit(False))
 
 
+def field_counts(records: DataFrame, pos: str = "pos", n_fields: Column | None = None, *more: Column) -> DataFrame:
+    """Per file: field counts of the first line, of the first data record and of the longest
+    data record, and any ``more`` aggregates."""
+    size = F.size("fields") if n_fields is None else n_fields
+    return records.groupBy("file_id").agg(
+        F.max(F.when(F.col(pos) == 0, size)).alias("header_fields"),
+        F.max(F.when(F.col(pos) == 1, size)).alias("first_fields"),
+        F.max(F.when(F.col(pos) > 0, size)).alias("max_fields"),
+        *more,
+    )
+
+
+def integrity_reason() -> Column:
+    """First of empty_file, bad_encoding, unclosed_quote, too_many_fields; null when sound.
+
+    Needs the columns of ``parse_upload_files`` and ``field_counts``. Records longer than the
+    first line are surplus fields if that line is the right header. Any other first line may
+    just be too short, so there a record must also be longer than the first data record.
+    """
+    right = header_matches(F.col("header"), F.col("target_table"))
+    surplus = (F.col("max_fields") > F.col("header_fields")) & (right | (F.col("max_fields") > F.col("first_fields")))
+    return F.coalesce(F.col("body_reason"), F.when(surplus, F.lit("too_many_fields")))
+
+
 def pre_count_verdict(checked: DataFrame, contract: TableContract | None = None) -> Column:
     """First refusal reason decided before rows are counted, else null.
 

@@ -85,7 +85,7 @@ def test_text_edges(spark):
     ]
     up = uploads(spark, files)
     assert [r["name"] for r in upload_csv_scan(up).collect()] == ["A\rB"]
-    assert {r["file_id"]: r["reason"] for r in file_integrity_check(up).collect()} == {1: None, 2: "too_many_fields"}
+    assert {r["file_id"]: r["reason"] for r in file_integrity_check(up).collect()} == {1: None, 2: None}
     numbers = spark.createDataFrame([("12\n",), ("12",), ("-3.7",)], "t string").select(truncate_to_long(F.col("t")))
     assert [r[0] for r in numbers.collect()] == [None, 12, -3]
 
