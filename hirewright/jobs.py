@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirewright.contracts import DEPARTMENTS, HIRES, JOBS, contract_for
-from hirewright.plans import audit, feed, keys, reports, validation
+from hirewright.plans import audit, corrections, feed, keys, recovery, reports, validation
 from hirewright.plans import load as L
 from hirewright.session import configure, new_run_dir
 from hirewright.sources.tables import HiringStore
@@ -350,6 +350,33 @@ def hired_by_quarter_after_uploads(spark: SparkSession, data_dir: str, year: int
     )
 
 
+def restated_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a replay of all uploads: quarter figures that late uploads changed."""
+    store, outputs = run_replay(spark, data_dir, "restated-quarters")
+    uploaded = outputs[HIRES.name].inserted().select("received_at", "datetime", "department_id", "job_id")
+    return reports.restated_quarters(store.table("hired_employees"), uploaded, store.table("departments"), store.table("jobs"))
+
+
+def retry_rejected_hires(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a replay of all uploads: the hires rejected for a missing parent, loaded again."""
+    _, outputs = run_replay(spark, data_dir, "retry-rejected")
+    retried = recovery.retry_rejected(outputs[HIRES.name], _uploads(spark, data_dir), "retry-1")
+    return retried.rows().select("file_id", "record", "id", "status")
+
+
+def rebuild_from_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Empty the stored tables, rebuild them from the uploads alone and return the hires."""
+    _, outputs = recovery.rebuild_from_uploads(new_store(spark, data_dir, "rebuild"), _uploads(spark, data_dir), "rebuild-1")
+    return outputs[HIRES.name].inserted().select(*HIRES.columns, "file_id")
+
+
+def hire_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored hires that uploads or the feed sent again with other values."""
+    clean = corrections.upload_versions(validation.validated_rows(_staged(spark, data_dir)))
+    versions = clean.unionByName(corrections.feed_versions(read_table(spark, data_dir, "hire_feed")))
+    return corrections.hire_corrections(read_table(spark, data_dir, "hired_employees"), versions)
+
+
 def feed_batch_source(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     return feed.feed_batch_source(read_table(spark, data_dir, "hire_feed"))

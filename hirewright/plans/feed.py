@@ -80,7 +80,7 @@ def load_feed(store: HiringStore, feed: DataFrame, load_id: str, max_rows: int |
         records = store.read_side("staging", table, load_id, "feed_records")
         store.write_side("staging", table, load_id, classify_feed(store, records, max_rows), "feed")
     staged = store.read_side("staging", table, load_id, "feed")
-    store.append(table, staged.where(F.col("status") == "inserted").select(*HIRES.columns), load_id)
+    store.append(table, staged.where(F.col("status") == "inserted").select(*HIRES.columns), load_id, checked=True)
     repeated = F.col("status").isin("duplicate_infile", "over_limit", "rejected_fk", "inserted") & (F.col("copies") > 1)
     reason = (
         F.when(F.col("status") == "invalid", F.lit("invalid"))

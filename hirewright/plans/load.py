@@ -36,7 +36,7 @@ from hirewright.sources.uploads import (
     integrity_reason,
     parse_upload_files,
     pre_count_verdict,
-    raw_records,
+    records_with_files,
 )
 
 DEFAULT_MAX_ROWS = 2000
@@ -66,55 +66,53 @@ class StagedUploads:
 
     def rows(self) -> DataFrame:
         """Data records of files not refused before the size check, with the file verdict."""
-        files = self.files.where(F.col("pre_verdict").isNull()).select("file_id", "verdict", "file_rank")
+        files = self.files.where(F.col("pre_verdict").isNull()).select("file_id", "verdict")
         return self.records.where(F.col("record") > 0).join(files, "file_id")
 
 
 def checked_records(parsed: DataFrame, contract: TableContract) -> DataFrame:
     """Every record of the parsed files, split, normalised, typed and checked."""
-    recs = raw_records(parsed, keep=["received_at"]).select(
-        "file_id", "received_at", F.col("pos").cast("int").alias("record"), F.size("fields").alias("nfields"), "fields"
+    recs = records_with_files(parsed).select(
+        "file_id", "received_at", "file", F.col("pos").cast("int").alias("record"), F.size("fields").alias("nfields"), "fields"
     )
     return check_records(recs, contract)
 
 
-def file_verdicts(parsed_files: DataFrame, records: DataFrame, contract: TableContract | None,
-                  max_rows: int | None) -> DataFrame:
+def file_verdicts(records: DataFrame, contract: TableContract | None, max_rows: int | None) -> DataFrame:
     """Per upload: integrity reason, verdict before and after the row count, usable rows."""
     usable = F.count_if((F.col("record") > 0) & F.col("pre_status").isNull()).alias("usable")
     counts = field_counts(records, "record", F.col("nfields"), usable)
-    files = parsed_files.join(counts, "file_id", "left").withColumn("integrity_reason", integrity_reason())
+    files = records.where(F.col("file").isNotNull()).select("file_id", "received_at", "file.*")
+    files = files.join(counts, "file_id").withColumn("integrity_reason", integrity_reason())
     files = files.withColumn("pre_verdict", pre_count_verdict(files, contract))
-    files = files.withColumn("usable", F.when(F.col("pre_verdict").isNull(), F.coalesce(F.col("usable"), F.lit(0))))
+    files = files.withColumn("usable", F.when(F.col("pre_verdict").isNull(), F.col("usable")))
     size_verdict = F.when(F.col("usable") == 0, F.lit("no_rows"))
     if max_rows is not None:
         size_verdict = size_verdict.when(F.col("usable") > max_rows, F.lit("too_many_rows"))
     return files.withColumn("verdict", F.coalesce(F.col("pre_verdict"), size_verdict)).drop("header_fields", "first_fields", "max_fields")
 
 
-def file_ranks(uploads: DataFrame) -> DataFrame:
-    """Every upload's position in arrival order (received_at, then file_id), from 1."""
-    return with_position(uploads.select("file_id", "received_at"), ["received_at", "file_id"], "file_rank").select(
-        "file_id", "file_rank"
-    )
+def file_ranks(store: HiringStore, uploads: DataFrame, load_id: str) -> DataFrame:
+    """Every upload's position in arrival order (received_at, then file_id), from 1, found once per load."""
+    if not store.has_side("staging", "uploads", load_id, "ranks"):
+        ranked = with_position(uploads.select("file_id", "received_at"), ["received_at", "file_id"], "file_rank")
+        store.write_side("staging", "uploads", load_id, ranked.select("file_id", "file_rank"), "ranks")
+    return store.read_side("staging", "uploads", load_id, "ranks")
 
 
 def stage_uploads(store: HiringStore, uploads: DataFrame, contract: TableContract, load_id: str,
                   max_rows: int | None = DEFAULT_MAX_ROWS) -> StagedUploads:
     """Parse and check the uploads meant for ``contract``'s table, writing the result once.
 
-    Records are split and checked in one pass and written to the load's staging folder;
-    file verdicts are then computed from the staged copy, so the file bodies are parsed
-    only once.
+    File bodies are decoded in one pass. File verdicts are then computed from the staged
+    records, which carry the facts of their file.
     """
     table = contract.name
     parsed = parse_upload_files(uploads.where(F.col("target_table") == table))
     store.write_side("staging", table, load_id, checked_records(parsed, contract), "records")
     records = store.read_side("staging", table, load_id, "records")
-    files = file_verdicts(parsed.drop("records"), records, contract, max_rows)
-    files = files.join(file_ranks(uploads), "file_id")
-    store.write_side("staging", table, load_id, files, "files")
-    return StagedUploads(store.read_side("staging", table, load_id, "files"), records)
+    store.write_side("staging", table, load_id, file_verdicts(records, contract, max_rows), "files")
+    return StagedUploads(store.read_side("staging", table, load_id, "files"), records.drop("file"))
 
 
 def unknown_table_files(uploads: DataFrame) -> DataFrame:
@@ -182,6 +180,10 @@ class LoadOutput:
     def rows(self) -> DataFrame:
         return self.store.read_side("staging", self.table, self.load_id, "classified")
 
+    def inserted(self) -> DataFrame:
+        """The rows that the load stored, with the file that each came from."""
+        return self.rows().where(F.col("status") == "inserted")
+
     def files(self) -> DataFrame:
         return self.store.read_side("staging", self.table, self.load_id, "files")
 
@@ -305,7 +307,7 @@ def write_load_outputs(store: HiringStore, contract: TableContract, load_id: str
     out = LoadOutput(store, table, load_id)
     staged = out.rows()
     typed_cols = list(contract.columns)
-    store.append(table, staged.where(F.col("status") == "inserted").select(*typed_cols), load_id)
+    store.append(table, staged.where(F.col("status") == "inserted").select(*typed_cols), load_id, checked=True)
     write_quarantine(store, contract, load_id, staged)
     group = ["file_id"] if per_file else []
     summary = load_aggregates(staged, group)
@@ -330,7 +332,7 @@ def load_uploads(store: HiringStore, uploads: DataFrame, contract: TableContract
     if not store.has_side("staging", contract.name, load_id, "classified"):
         staged = stage_uploads(store, uploads, contract, load_id, max_rows)
         classified = classify_records(
-            staged.rows(), contract, store.table(contract.name).select(contract.key),
+            staged.rows().join(file_ranks(store, uploads, load_id), "file_id"), contract, store.table(contract.name).select(contract.key),
             parent_keys_for(contract, store), per_file=False,
         )
         store.write_side("staging", contract.name, load_id, classified, "classified")
@@ -353,7 +355,7 @@ def classify_replay(store: HiringStore, uploads: DataFrame, load_id: str, max_ro
         if not store.has_side("staging", name, load_id, "classified"):
             staged = stage_uploads(store, uploads, contract, load_id, max_rows)
             classified = classify_records(
-                staged.rows(), contract, store.table(name).select(contract.key),
+                staged.rows().join(file_ranks(store, uploads, load_id), "file_id"), contract, store.table(name).select(contract.key),
                 parent_keys_for(contract, store, inserted), per_file=True,
             )
             store.write_side("staging", name, load_id, classified, "classified")
@@ -373,9 +375,14 @@ def replay_uploads(store: HiringStore, uploads: DataFrame, load_id: str, max_row
     outputs = {}
     for name in LOAD_ORDER:
         outputs[name] = write_load_outputs(store, contract_for(name), load_id, per_file=True)
+    record_unknown_tables(store, uploads, load_id)
+    return outputs
+
+
+def record_unknown_tables(store: HiringStore, uploads: DataFrame, load_id: str) -> None:
+    """Write uploads for none of the hiring tables to the load's refused files."""
     refused = unknown_table_files(uploads).select("file_id", "file_name", F.col("verdict").alias("reason"))
     store.write_side("refused", "unknown", load_id, refused)
-    return outputs
 
 
 def replay_report(store: HiringStore, uploads: DataFrame, outputs: dict[str, LoadOutput]) -> DataFrame:

@@ -111,3 +111,21 @@ def hires_dropped_from_reports(hires: DataFrame, departments: DataFrame, jobs: D
         F.sum(F.when(~has_dept, F.col("n")).otherwise(0)).cast("long").alias("no_department"),
         F.sum(F.when(has_dept & ~has_job, F.col("n")).otherwise(0)).cast("long").alias("no_job"),
     ).orderBy("year")
+
+
+def restated_quarters(hires: DataFrame, uploaded: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Figures of the quarter report that uploads changed after their quarter had ended.
+
+    ``uploaded`` has the stored hires that uploads brought, with the upload's received_at. A
+    hire is late when its upload arrived in a later quarter than its own. Per year, quarter,
+    department and job with late hires: how many, and the count without them. Both sides are
+    counted by id before names are joined, so hires are never joined to each other.
+    """
+    keys = ["year", "quarter", "department_id", "job_id"]
+    period = [F.year("datetime").alias("year"), F.quarter("datetime").alias("quarter"), "department_id", "job_id"]
+    next_quarter = F.date_trunc("quarter", "datetime") + F.expr("INTERVAL 3 MONTHS")
+    late = uploaded.where(F.col("received_at") >= next_quarter).select(*period).groupBy(*keys).agg(F.count(F.lit(1)).alias("late"))
+    counts = hires.select(*period).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    named = R.star_join(counts.unionByName(late, allowMissingColumns=True), departments, jobs)
+    summed = named.groupBy("year", "quarter", "department", "job").agg(F.sum("n").alias("n"), F.sum("late").alias("late"))
+    return summed.where("late > 0").select("year", "quarter", "department", "job", (F.col("n") - F.col("late")).alias("reported"), "late")

@@ -2,8 +2,8 @@
 
 A store keeps, per table, a list of read-only seed locations (such as an existing
 warehouse copy of the table) plus its own folder that loads append to, one sub-folder per
-load (``<root>/<table>/load=<id>``). Reading a table is the union of both. Appends are
-idempotent per key, so a load retried after a stop stores no key twice. Nothing stored is
+load (``<root>/<table>/load=<id>``). Reading a table is the union of both. A load retried after
+a stop stores no key twice. Nothing stored is
 ever updated or deleted; resetting a table starts a new, empty store folder for it, which
 the store remembers in ``<root>/_resets``.
 """
@@ -61,13 +61,15 @@ class HiringStore:
         return self.folders.get(name, f"{self.root}/{name}")
 
     def _read_own(self, name: str) -> DataFrame | None:
-        contract = contract_for(name)
-        path = self.folder(name)
+        own = self._read_folder(self.folder(name), _with_load(contract_for(name).schema))
+        return None if own is None else own.drop("load")
+
+    def _read_folder(self, path: str, schema: T.StructType) -> DataFrame | None:
+        """The Parquet files under ``path``; None where there is no such folder."""
         try:
-            df = self.spark.read.schema(_with_load(contract.schema)).option("basePath", path).parquet(path)
+            return self.spark.read.schema(schema).option("basePath", path).parquet(path)
         except AnalysisException:
             return None
-        return df.drop("load")
 
     def _read_seed(self, name: str) -> DataFrame | None:
         contract = contract_for(name)
@@ -95,17 +97,22 @@ class HiringStore:
         empty = self.spark.createDataFrame([], contract_for(name).schema)
         empty.write.mode("append").parquet(f"{self.folder(name)}/load=created")
 
-    def append(self, name: str, rows: DataFrame, load_id: str) -> None:
+    def append(self, name: str, rows: DataFrame, load_id: str, checked: bool = False) -> None:
         """Append rows whose key is not stored yet; stored rows are never changed.
 
-        Rows whose key is already present are skipped, which makes a retried append add
-        nothing twice.
+        A load that has compared its keys with the stored ones says so with ``checked``. Its
+        rows are then written as they are, except those that a stopped run of the same load
+        has written already, so the stored table is not read again.
         """
         contract = contract_for(name)
+        path = f"{self.folder(name)}/load={load_id}"
         rows = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in contract.schema.fields])
-        hits = stored_key_hits(rows, self.table(name), contract.key)
-        new_rows = rows.join(hits, contract.key, "left_anti")
-        new_rows.write.mode("append").parquet(f"{self.folder(name)}/load={load_id}")
+        if checked and self.finished(path):
+            return
+        stored = self._read_folder(path, contract.schema) if checked else self.table(name)
+        if stored is not None:
+            rows = rows.join(stored_key_hits(rows, stored, contract.key), contract.key, "left_anti")
+        rows.write.mode("append").parquet(path)
 
     def reset(self, name: str) -> "HiringStore":
         """A store in which ``name`` and every table referring to it are empty.

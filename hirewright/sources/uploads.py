@@ -85,11 +85,22 @@ def parse_upload_files(uploads: DataFrame) -> DataFrame:
     )
 
 
-def raw_records(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def raw_records(parsed: DataFrame) -> DataFrame:
     """One row per record of each parseable file: ``pos`` (0 for the header record), ``fields``."""
-    keep = keep or []
-    exploded = parsed.select("file_id", *keep, F.posexplode("records").alias("pos", "_rec"))
-    return exploded.select("file_id", *keep, "pos", split_fields(F.col("_rec")).alias("fields"))
+    exploded = parsed.select("file_id", F.posexplode("records").alias("pos", "_rec"))
+    return exploded.select("file_id", "pos", split_fields(F.col("_rec")).alias("fields"))
+
+
+def records_with_files(parsed: DataFrame) -> DataFrame:
+    """The rows of ``raw_records`` with received_at, and each file's facts once, in ``file``.
+
+    The facts stand on the file's first row. A file without records has a row too, with a
+    null ``pos``, so one written copy serves for records and files.
+    """
+    facts = F.struct("file_name", "target_table", "name_ok", "body_reason", "header")
+    exploded = parsed.select("file_id", "received_at", facts.alias("file"), F.posexplode_outer("records").alias("pos", "_rec"))
+    first = F.when(F.coalesce("pos", F.lit(0)) == 0, F.col("file"))
+    return exploded.select("file_id", "received_at", first.alias("file"), "pos", split_fields(F.col("_rec")).alias("fields"))
 
 
 def expected_header(target_table: Column) -> Column:
