@@ -396,16 +396,14 @@ def load_hires_from_feed(spark: SparkSession, data_dir: str, max_rows: int | Non
 # Streaming -----------------------------------------------------------------------------
 
 def stream_hire_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the hire uploads as a stream until every available upload is processed; the
-    hires the stream inserted, with the file that carried each."""
-    from hirewright.streaming.uploads import start_hire_upload_stream, stream_inserted_hires
+    """Land the stored hire uploads one by one and load them as a stream until all are
+    processed; the hires the stream inserted, with the file that carried each."""
+    from hirewright.streaming.uploads import land_uploads, start_hire_upload_stream, stream_inserted_hires
 
     store = new_store(spark, data_dir, "stream-hires")
-    schema = _uploads(spark, data_dir).schema
-    query = start_hire_upload_stream(
-        spark, data_dir, schema, store, f"{store.root}/_checkpoint", path_glob="upload_files.parquet"
-    )
-    query.awaitTermination()
+    uploads = _uploads(spark, data_dir).where(F.col("target_table") == HIRES.name)
+    land_uploads(uploads, f"{store.root}/_landing")
+    start_hire_upload_stream(spark, f"{store.root}/_landing", uploads.schema, store, f"{store.root}/_checkpoint").awaitTermination()
     return stream_inserted_hires(store)
 
 

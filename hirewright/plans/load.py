@@ -340,11 +340,12 @@ def load_uploads(store: HiringStore, uploads: DataFrame, contract: TableContract
 
 
 def classify_replay(store: HiringStore, uploads: DataFrame, load_id: str, max_rows: int | None = DEFAULT_MAX_ROWS,
-                    tables=LOAD_ORDER) -> dict[str, tuple[DataFrame, DataFrame]]:
+                    tables=LOAD_ORDER, ranks: DataFrame | None = None) -> dict[str, tuple[DataFrame, DataFrame]]:
     """Classify every upload as its own load in arrival order, across the hiring tables.
 
     Returns, per table, (files, records). Parents are resolved first, and a parent key
-    inserted by a file is available to files that arrive after it.
+    inserted by a file is available to files that arrive after it. ``ranks`` gives each
+    file_id's file_rank where the caller knows the order already.
     """
     out: dict[str, tuple[DataFrame, DataFrame]] = {}
     inserted: dict[str, DataFrame] = {}
@@ -355,7 +356,7 @@ def classify_replay(store: HiringStore, uploads: DataFrame, load_id: str, max_ro
         if not store.has_side("staging", name, load_id, "classified"):
             staged = stage_uploads(store, uploads, contract, load_id, max_rows)
             classified = classify_records(
-                staged.rows().join(file_ranks(store, uploads, load_id), "file_id"), contract, store.table(name).select(contract.key),
+                staged.rows().join(ranks or file_ranks(store, uploads, load_id), "file_id"), contract, store.table(name).select(contract.key),
                 parent_keys_for(contract, store, inserted), per_file=True,
             )
             store.write_side("staging", name, load_id, classified, "classified")

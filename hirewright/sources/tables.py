@@ -35,6 +35,7 @@ class HiringStore:
     root: str
     seeds: dict[str, tuple[str, ...]] = field(default_factory=dict)
     folders: dict[str, str] = field(default_factory=dict)
+    schemas: dict[str, T.StructType] = field(default_factory=dict, compare=False)  # by path, so files are not opened for them again
 
     @classmethod
     def over(cls, spark: SparkSession, root: str, seed_dir: str | None = None, tables=LOAD_ORDER) -> "HiringStore":
@@ -76,7 +77,10 @@ class HiringStore:
         paths = self.seeds.get(name, ())
         if not paths:
             return None
-        df = self.spark.read.parquet(*paths)
+        known = "\n".join(paths)
+        if known not in self.schemas:
+            self.schemas[known] = self.spark.read.parquet(*paths).schema
+        df = self.spark.read.schema(self.schemas[known]).parquet(*paths)
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in contract.schema.fields])
 
     def exists(self, name: str) -> bool:
@@ -137,10 +141,13 @@ class HiringStore:
     def write_side(self, kind: str, table: str, load_id: str, df: DataFrame, reason: str | None = None) -> str:
         path = self.side_path(kind, table, load_id, reason)
         df.write.mode("overwrite").parquet(path)
+        self.schemas[path] = df.schema
         return path
 
     def has_side(self, kind: str, table: str, load_id: str, reason: str | None = None) -> bool:
         return self.finished(self.side_path(kind, table, load_id, reason))
 
     def read_side(self, kind: str, table: str, load_id: str, reason: str | None = None) -> DataFrame:
-        return self.spark.read.parquet(self.side_path(kind, table, load_id, reason))
+        path = self.side_path(kind, table, load_id, reason)
+        known = self.schemas.get(path)
+        return (self.spark.read.schema(known) if known else self.spark.read).parquet(path)
