@@ -1,11 +1,13 @@
 """A quality classifier that learns from document labels which passages to look at.
 
-A text is a bag of passages. Each passage is encoded from what it is made of: kinds of
-characters, word length, repetition, length. A gated attention layer weighs the passages,
-and the weighted sum is scored. Only documents carry labels; the weights that say which
+A text is a bag of passages. Each passage is encoded from its words and pairs of words,
+hashed to a fixed number of features, and from what it is made of: kinds of characters,
+word length, repetition, length. A gated attention layer weighs the passages, and the
+weighted sum is scored. Only documents carry labels; the weights that say which
 passages matter are learned with the rest.
 
-Training runs on the driver over a sample of bounded size. Encoding and scoring run over
+Training runs on the driver over a sample of whole documents, bounded by their number and
+by that of their passages. Encoding and scoring run over
 all documents where they lie.
 """
 
@@ -16,7 +18,7 @@ from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirewright.llm.scratch import saved
@@ -24,7 +26,8 @@ from hirewright.llm.words import WordHasher, runs, text_blocks
 
 PASSAGE = 128  # words
 SAMPLE = 6000  # labelled documents to learn from, at most
-SAMPLE_PASSAGES = 64  # passages of one document that training looks at; scoring uses all
+SAMPLE_PASSAGES = 40_000  # passages of all these documents together, at most
+HASHED = 128  # features for words, and as many for pairs of words
 HIDDEN, GATE = 16, 8
 EPOCHS, STEP, DECAY = 60, 0.01, 1e-4
 
@@ -42,7 +45,7 @@ def _classes() -> np.ndarray:
 
 _CLASS = _classes()
 _KINDS = 6 + len(_PUNCTUATION)
-FEATURES = _KINDS + 5
+FEATURES = _KINDS + 2 * HASHED + 5
 
 
 def encode(data: np.ndarray, bounds: np.ndarray, hasher: WordHasher) -> tuple[np.ndarray, np.ndarray]:
@@ -65,6 +68,14 @@ def encode(data: np.ndarray, bounds: np.ndarray, hasher: WordHasher) -> tuple[np
     of_byte = np.repeat(np.arange(len(byte)), length)
     kinds = np.bincount(of_byte * _KINDS + _CLASS[data], minlength=len(byte) * _KINDS).reshape(-1, _KINDS)
 
+    of_word = np.repeat(np.arange(len(word)), size)
+    hashed = np.zeros((len(word), 2 * HASHED))
+    for part, n in enumerate((1, 2)):
+        grams = (runs(words, n) >> np.uint64(40)) % np.uint64(HASHED)
+        inside = of_word[: len(grams)]
+        counts_of = np.bincount(inside * HASHED + grams.astype(np.int64), minlength=len(word) * HASHED)
+        hashed[:, part * HASHED : (part + 1) * HASHED] = counts_of.reshape(-1, HASHED)
+
     repeated = np.zeros(len(words))
     if len(words) >= 3:
         owner = np.repeat(np.arange(len(counts), dtype=np.uint64), counts)
@@ -81,7 +92,7 @@ def encode(data: np.ndarray, bounds: np.ndarray, hasher: WordHasher) -> tuple[np
         (counts[text] < 50).astype(float),
     ]
     shares = np.sqrt(kinds / np.maximum(length, 1)[:, None])
-    return np.column_stack([shares, *extra]).astype(np.float32), cuts
+    return np.column_stack([shares, np.sqrt(hashed / some[:, None]), *extra]).astype(np.float32), cuts
 
 
 @dataclass
@@ -155,20 +166,30 @@ def train(bags: list[np.ndarray], labels: np.ndarray, seed: int = 1) -> Attentio
 
 
 def sample_bags(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, size: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """Encoded passages and labels of at most ``size`` labelled documents, chosen by a hash of their key."""
-    chosen = labels.where(F.col(label).isNotNull()).groupBy(key).agg(F.max(label).cast("double").alias("label"))
-    chosen = saved(chosen.orderBy(F.xxhash64(key), key).limit(size), "quality-sample")
+    """Encoded passages and labels of at most ``size`` labelled documents, always in the same order.
+
+    Documents are taken whole, in the order of a hash of their key, while all their passages
+    fit into ``SAMPLE_PASSAGES``. Rows that repeat a key count as one document.
+    """
+    lot = F.xxhash64("key")
+    chosen = labels.where(F.col(label).isNotNull()).groupBy(F.col(key).alias("key")).agg(F.max(label).cast("double").alias("label"))
+    chosen = saved(chosen.orderBy(lot, "key").limit(size), "quality-sample")
+    texts = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text")).join(chosen, "key")
+    texts = texts.groupBy("key", "label").agg(F.min("text").alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            for row, end, data, bounds in text_blocks(batch.column(text)):
+            for row, end, data, bounds in text_blocks(batch.column("text")):
                 x, cuts = encode(data, bounds, hasher)
-                bags = [x[a:b][:SAMPLE_PASSAGES].tobytes() for a, b in zip(cuts, cuts[1:])]
-                yield pa.RecordBatch.from_arrays([batch.column("label")[row:end], pa.array(bags, pa.binary())], ["label", "bag"])
-
-    rows = docs.select(key, text).join(chosen, key).select(text, "label").mapInArrow(cut, "label double, bag binary")
-    found = rows.limit(size).toArrow()
+                bags = [x[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+                arrays = [batch.column("lot")[row:end], batch.column("label")[row:end], pa.array(np.diff(cuts)), pa.array(bags, pa.binary())]
+                yield pa.RecordBatch.from_arrays(arrays, ["lot", "label", "passages", "bag"])
+
+    rows = texts.select(lot.alias("lot"), "label", "text").mapInArrow(cut, "lot long, label double, passages long, bag binary")
+    so_far = F.sum("passages").over(Window.orderBy("lot").rowsBetween(Window.unboundedPreceding, 0))  # over the sample only
+    rows = saved(rows, "quality-bags").withColumn("so_far", so_far).where(F.col("so_far") <= SAMPLE_PASSAGES)
+    found = rows.orderBy("lot").select("label", "bag").toArrow()
     bags = [np.frombuffer(b.as_buffer(), dtype=np.float32).reshape(-1, FEATURES) for b in found.column("bag")]
     return bags, found.column("label").to_numpy()
 
