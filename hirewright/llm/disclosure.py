@@ -11,10 +11,13 @@ they stand: far from the value and in texts without it, too.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirewright.llm.columns import let, packed, text_mark
+from hirewright.llm.exact_copies import distinct_texts
 from hirewright.llm.scratch import saved
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -29,7 +32,9 @@ PATTERNS = {
 # Cheap tests that a text must pass to hold such a match at all.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]", "phone": r"\+[0-9]"}
 IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})(?:\.|$)){4}$"
-TERM = r"[\p{L}\p{N}]++"
+# Stands for each character of a value that has been found: a noncharacter, which texts do not use.
+HIDDEN = "\ufffe"
+TERM = rf"[\p{{L}}\p{{N}}{HIDDEN}]++"
 
 NEAR_CHARS = 100  # words this near to a value can reveal it
 MIN_CONTEXTS = 3  # different passages in which word and value must meet
@@ -41,13 +46,13 @@ BLOCK = 512
 SPAN = "struct<start: int, rank: int, kind: string, end: int, value: string>"
 
 
-def running_total(values: Column) -> Column:
-    """Sums of an int array up to and including each element."""
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """``combine`` of an int array's elements up to and including each one, starting from 0."""
     ints = F.array().cast("array<int>")
 
     def within(block: Column, start: Column) -> Column:
         zero = F.struct(start.alias("sum"), ints.alias("all"))
-        step = lambda s, v: F.struct((s["sum"] + v).alias("sum"), F.concat(s["all"], F.array(s["sum"] + v)).alias("all"))
+        step = lambda s, v: let(combine(s["sum"], v), lambda sum: F.struct(sum.alias("sum"), F.concat(s["all"], F.array(sum)).alias("all")))
         return F.aggregate(block, zero, step, lambda s: s["all"])
 
     blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / BLOCK).cast("int")), lambda b: F.slice(values, b * BLOCK + 1, F.lit(BLOCK)))
@@ -69,7 +74,7 @@ def matches(text: Column, pattern: str) -> Column:
         gaps = F.split(text, pattern, -1)
         steps = F.zip_with(F.slice(gaps, 1, F.size(values)), values, lambda gap, v: F.length(gap) + F.length(v))
         return F.zip_with(
-            values, running_total(steps), lambda v, end: F.struct((end - F.length(v)).alias("start"), end.alias("end"), v.alias("value"))
+            values, running(steps, lambda sum, v: sum + v), lambda v, end: F.struct((end - F.length(v)).alias("start"), end.alias("end"), v.alias("value"))
         )
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
@@ -116,32 +121,53 @@ def personal_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*found))
 
 
+def replaced(text: Column, spans: Column, mark: Callable[[Column, Column], Column]) -> Column:
+    """``text`` with each span of a list sorted by start replaced by ``mark(span, at)``.
+
+    ``at`` is where the spans before it end, which is beyond the span's start if they overlap.
+    """
+
+    def joined(ends: Column) -> Column:
+        at = lambda i: F.coalesce(F.get(ends, i - 1), F.lit(0))
+        part = lambda s, at: F.concat(F.substring(text, at + 1, F.greatest(s["start"] - at, F.lit(0))), mark(s, at))
+        parts = F.transform(spans, lambda s, i: let(at(i), lambda at: part(s, at)))
+        return F.concat(F.array_join(parts, ""), F.substring(text, F.element_at(ends, -1) + 1, F.length(text)))
+
+    ends = running(F.transform(spans, lambda s: s["end"]), F.greatest)
+    return F.when(F.size(spans) > 0, let(ends, joined)).otherwise(text)
+
+
+def hidden(text: Column, spans: Column) -> Column:
+    """``text`` with every character of the spans replaced, so that all else keeps its place."""
+    return replaced(text, spans, lambda s, at: F.repeat(F.lit(HIDDEN), F.greatest(s["end"] - F.greatest(at, s["start"]), F.lit(0))))
+
+
+def free_terms(text: Column) -> Column:
+    """Matches of words of a text in which values are hidden that do not touch any of them."""
+    return F.filter(matches(text, TERM), lambda m: ~F.contains(m["value"], F.lit(HIDDEN)))
+
+
 def nearby_terms(text: Column, spans: Column) -> Column:
     """Words around each personal value that are not part of any: entity, term, context.
 
     ``context`` identifies the passage's text, so that copies of a passage count once.
     """
 
-    def around(span: Column, i: Column, size: Column) -> Column:
+    def around(span: Column, size: Column, rest: Column) -> Column:
         low = F.greatest(span["start"] - NEAR_CHARS, F.lit(0))
-        passage = F.substring(text, low + 1, span["end"] - low + NEAR_CHARS)
-        # No value is shorter than 7 characters, so these are all that the passage can hold.
-        others = F.slice(spans, F.greatest(i - 30, F.lit(0)) + 1, F.lit(61))
+        passage = lambda source: F.substring(source, low + 1, span["end"] - low + NEAR_CHARS)
         cut = lambda part, m: ((m["start"] == 0) & (low > 0)) | ((m["end"] == F.length(part)) & (low + m["end"] < size))
-        taken = lambda m: F.exists(others, lambda s: (s["start"] < low + m["end"]) & (low + m["start"] < s["end"]))
+        named = F.concat_ws(":", span["kind"], span["value"])
         return let(
-            passage,
-            lambda part: F.transform(
-                F.filter(matches(part, TERM), lambda m: ~cut(part, m) & ~taken(m)),
-                lambda m: F.struct(
-                    F.concat_ws(":", span["kind"], span["value"]).alias("entity"),
-                    F.lower(m["value"]).alias("term"),
-                    F.xxhash64(part).alias("context"),
-                ),
+            F.struct(passage(rest).alias("part"), F.xxhash64(passage(text)).alias("context")),
+            lambda p: F.transform(
+                F.filter(free_terms(p["part"]), lambda m: ~cut(p["part"], m)),
+                lambda m: F.struct(named.alias("entity"), F.lower(m["value"]).alias("term"), p["context"].alias("context")),
             ),
         )
 
-    return let(F.length(text), lambda size: F.flatten(F.transform(spans, lambda span, i: around(span, i, size))))
+    both = F.struct(F.length(text).alias("size"), hidden(text, spans).alias("rest"))
+    return let(both, lambda b: F.flatten(F.transform(spans, lambda span: around(span, b["size"], b["rest"]))))
 
 
 def scan(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -155,15 +181,19 @@ def revealing_terms(docs: DataFrame, nearby: DataFrame, text: str = "text") -> D
 
     ``nearby`` has the words around personal values of all documents. Words that
     meet no value in ``MIN_CONTEXTS`` different passages reveal nothing; for the others
-    all documents are counted.
+    all texts are counted. Copies of a text or passage count once everywhere.
     """
     each = nearby.select(F.inline("_terms")).select("entity", "term", "context").distinct()
     met = each.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= MIN_CONTEXTS)
     met = saved(met, "disclosure-met")
     values = each.select("entity", "context").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower(F.col(text)), r"[^\p{L}\p{N}]+"))).alias("term"))
-    counts = words.join(met.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    total = F.greatest(F.lit(docs.count()), F.lit(2)).cast("double")
+    # Words are counted before they meet the candidates. The empty word stands in every text.
+    words = F.concat(F.array(F.lit("")), F.split(F.lower("content"), r"[^\p{L}\p{N}]+"))
+    counts = distinct_texts(docs, text).select(F.explode(F.array_distinct(words)).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    wanted = met.select("term").unionByName(met.sparkSession.range(1).select(F.lit("").alias("term"))).distinct()
+    counts = saved(counts.join(wanted, "term", "left_semi"), "disclosure-counts")
+    texts = counts.where("term = ''").first()
+    total = F.lit(float(max(2, texts["n_term"] if texts else 0)))
     information = F.log(F.greatest(total / F.col("n_entity"), F.lit(1.0001)))
     mutual = F.log(F.col("both") * total / (F.col("n_entity") * F.greatest("n_term", "both")))
     pairs = met.join(counts, "term").join(values, "entity").withColumn("share", mutual / information)
@@ -189,10 +219,9 @@ def terms_by_text(docs: DataFrame, text: str = "text") -> DataFrame:
 def with_terms(text: Column, spans: Column, terms: Column, remove: Column) -> Column:
     """``spans`` and every place of the words ``terms`` outside them, sorted; ``terms`` may be null."""
     listed = lambda m: F.array_contains(terms, F.lower(m["value"]))
-    free = lambda m: ~F.exists(spans, lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))
     action = lambda m: F.when(F.array_contains(remove, F.lower(m["value"])), "remove").otherwise("generalise")
     places = F.transform(
-        F.filter(matches(text, TERM), lambda m: listed(m) & free(m)),
+        F.filter(free_terms(hidden(text, spans)), listed),
         lambda m: F.struct(m["start"].alias("start"), F.lit(4).alias("rank"), F.lit("term").alias("kind"), m["end"].alias("end"), action(m).alias("value")),
     )
     return F.when(terms.isNull(), spans).otherwise(F.sort_array(F.concat(spans, places)))
@@ -217,15 +246,7 @@ def redact(text: Column, spans: Column) -> Column:
     mark = lambda s: F.when(s["kind"] != "term", F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise(
         F.when(s["value"] == "remove", "").otherwise("[TERM]")
     )
-    zero = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(state: Column, span: Column) -> Column:
-        before = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        added = F.when(span["start"] >= state["at"], F.concat(state["parts"], F.array(before, mark(span)))).otherwise(state["parts"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), added.alias("parts"))
-
-    end = lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, zero, step, end)).otherwise(text)
+    return replaced(text, spans, lambda s, at: F.when(s["start"] >= at, mark(s)).otherwise(""))
 
 
 def sanitise(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -8,7 +8,7 @@ are shared is sent to the scan as a bit table of fixed size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirewright.llm.scratch import saved
@@ -43,6 +43,20 @@ def bit_table(groups: DataFrame) -> DataFrame:
     return saved(groups.select(*_slot()).groupBy("slots").agg(bit), "copies-bits")
 
 
+def with_shared(docs: DataFrame, text: str, *columns: Column) -> DataFrame:
+    """``columns`` of each row, its text as ``content`` and whether another row may have the same text (``shared``)."""
+    table = F.broadcast(bit_table(shared_starts(docs, text)))
+    rows = docs.select(*columns, F.coalesce(F.col(text), F.lit("")).alias("content"), *_length_and_start(text))
+    rows = rows.select("*", *_slot()).join(table, "slots", "left")
+    return rows.withColumn("shared", F.coalesce(F.expr("getbit(bits, place)") == 1, F.lit(False)))
+
+
+def distinct_texts(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Each different text once, in the column ``content``; null is empty. Only texts that may have a copy move."""
+    rows = with_shared(docs, text)
+    return rows.where(~F.col("shared")).select("content").unionByName(rows.where("shared").select("content").distinct())
+
+
 def exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", hash_all: bool = False) -> DataFrame:
     """Per row: key, keep_id (key of the copy that stays), group_size, kept and text_sha256.
 
@@ -52,14 +66,10 @@ def exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", hash_
     ``hash_all`` hashes them too. An empty table gives no rows. Texts of any length are
     hashed whole.
     """
-    table = F.broadcast(bit_table(shared_starts(docs, text)))
-    rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("content"), *_length_and_start(text))
-    rows = rows.select("key", "content", *_slot()).join(table, "slots", "left")
-    shared = F.coalesce(F.expr("getbit(bits, place)") == 1, F.lit(False))
     sha256 = F.sha2("content", 256)
-    rows = rows.select(
-        "key", F.monotonically_increasing_id().alias("row"), shared.alias("shared"),
-        (sha256 if hash_all else F.when(shared, sha256)).alias("text_sha256"),
+    rows = with_shared(docs, text, F.col(key).alias("key")).select(
+        "key", F.monotonically_increasing_id().alias("row"), "shared",
+        (sha256 if hash_all else F.when(F.col("shared"), sha256)).alias("text_sha256"),
     )
     rows = saved(rows, "copies-hashes")
     # Each group is one row before anything is joined to it, so a group of any size can be split.
