@@ -56,3 +56,11 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     writers make the folder in the file system that the path names.
     """
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/hirewright-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def finished_write(spark: SparkSession, pattern: str) -> str | None:
+    """The folder of a write that has run to its end among those that ``pattern`` (a path or glob) names."""
+    jvm = spark._jvm
+    markers = jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers)
+    return found[0].getPath().getParent().toString() if found else None
