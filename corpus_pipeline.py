@@ -1,7 +1,7 @@
 """From raw documents to token ids, in five stages.
 
-Each stage reads what the one before it kept, as written Parquet, so a run that loses
-executors or stops can go on from the last finished stage.
+Each stage reads what the one before it kept, as written Parquet, so a run can lose
+executors, and one that stopped can go on from its last finished stage.
 """
 
 from __future__ import annotations
@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirewright.llm import byte_pairs, disclosure, near_duplicates, phrase_index, risk_rules
 from hirewright.llm.jobs import table, vocabulary_path
-from hirewright.llm.scratch import saved
+from hirewright.llm.scratch import saved_once
+from hirewright.session import new_run_dir
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,9 +50,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over documents.parquet in ``sf_dir``; returns the last stage's rows."""
+def run(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
+    """All stages over documents.parquet in ``sf_dir``; returns the last stage's rows.
+
+    ``work`` is the shared folder that the stages write to, a new one unless it is given. A
+    second run with the same ``work`` reads the stages that are finished there.
+    """
     docs = table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir), f"pipeline-{name.replace(' ', '-')}")
+    work = work or new_run_dir(spark, "pipeline")
+    for number, (name, stage) in enumerate(STAGES, start=1):
+        docs = saved_once(spark, f"{work}/{number}-{name.replace(' ', '-')}", lambda: stage(spark, docs, sf_dir))
     return docs

@@ -270,8 +270,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     return out.withColumn("kept", F.col(key).isNull() | (F.col(key) == F.col("component_id")))
 
 
-def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without those that a near-duplicate with a smaller key stands for."""
-    found = near_duplicates(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "key", "text")
-    dropped = saved(found.where("not kept").select("key").distinct(), "near-dropped")
-    return packed(docs, key=F.col(key)).join(dropped, "key", "left_anti").select("row.*")
+def keep_one_of_each(docs: DataFrame, text: str = "text") -> DataFrame:
+    """One row of each group of near-duplicates, and all rows without words.
+
+    Rows are numbered in a written copy and compared by that number, so it does not matter
+    whether they carry a key, or share one. The row that stays is the first one.
+    """
+    rows = saved(packed(docs, number=F.monotonically_increasing_id()), "near-rows")
+    found = near_duplicates(rows.select("number", F.col("row")[text].alias("text")), "number", "text")
+    dropped = saved(found.where("not kept").select("number"), "near-dropped")
+    return rows.join(dropped, "number", "left_anti").select("row.*")

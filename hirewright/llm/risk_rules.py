@@ -136,19 +136,24 @@ def learn_cutoffs(labelled: DataFrame, false_rejection: float = 0.02, doubt: flo
     return safe.groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
 
 
-def judge(df: DataFrame, cutoffs: DataFrame, stratum: str, stats: str = "quality_stats") -> DataFrame:
-    """Add base_failed and kept to rows that carry text statistics in ``stats``."""
+def limits_by_stratum(cutoffs: DataFrame) -> DataFrame:
+    """One row per stratum (``_stratum``) with each rule's cutoff in a column ``_<rule>``."""
     limits = cutoffs.groupBy(F.col("stratum").alias("_stratum")).agg(
         *[F.min(F.when(F.col("rule") == rule, F.col("cutoff"))).alias(f"_{rule}") for rule in CUTOFFS]
     )
-    limits = saved(limits, "quality-cutoffs")  # one row per stratum: its file size tells Spark how to join it
-    joined = df.join(limits, F.coalesce(F.col(stratum).cast("string"), F.lit("")) == F.col("_stratum"), "left")
-    breaks = F.lit(False)
-    for rule, rate in _rates(F.col(stats)).items():
+    return saved(limits, "quality-cutoffs")  # its file size tells Spark how to join it
+
+
+def passes(stats: Column) -> Column:
+    """Whether text statistics break neither a fixed rule nor a cutoff in the row's limits."""
+    breaks = base_failed(stats)
+    for rule, rate in _rates(stats).items():
         breaks = breaks | F.coalesce(rate > F.col(f"_{rule}"), F.lit(False))
-    failed = base_failed(F.col(stats))
-    joined = joined.withColumn("base_failed", failed).withColumn("kept", ~failed & ~breaks)
-    return joined.drop(*limits.columns)
+    return ~breaks
+
+
+def _in_stratum(stratum: str) -> Column:
+    return F.coalesce(F.col(stratum).cast("string"), F.lit("")) == F.col("_stratum")
 
 
 def labelled_stats(stats: DataFrame, labels: DataFrame, key: str, stratum: str, label: str) -> DataFrame:
@@ -165,18 +170,20 @@ def judge_documents(docs: DataFrame, labels: DataFrame, key="doc_id", text="text
     documents have no effect; without labels only the fixed rules reject.
     """
     stats = saved(docs.select(key, stratum, text_stats(F.col(text)).alias("stats")), "quality-stats")
-    cutoffs = learn_cutoffs(labelled_stats(stats, labels, key, stratum, label))
-    judged = judge(stats, cutoffs, stratum, "stats")
-    return judged.select(key, *[F.col(f"stats.{name}").alias(name) for name in STATS], "base_failed", "kept")
+    limits = limits_by_stratum(learn_cutoffs(labelled_stats(stats, labels, key, stratum, label)))
+    judged = stats.join(limits, _in_stratum(stratum), "left")
+    counts = [F.col(f"stats.{name}").alias(name) for name in STATS]
+    return judged.select(key, *counts, base_failed(F.col("stats")).alias("base_failed"), passes(F.col("stats")).alias("kept"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, key="doc_id", text="text", stratum="lang", label="quality") -> DataFrame:
     """The documents that pass, with their own columns.
 
     Cutoffs come from a first pass that keeps only counts. The second pass counts again
-    instead of joining, so that texts are never shuffled.
+    instead of joining, so that texts are never shuffled; it needs the counts for one
+    verdict only, so they are taken once for each text.
     """
-    stats = docs.select(key, stratum, text_stats(F.col(text)).alias("stats"))
-    cutoffs = learn_cutoffs(labelled_stats(stats, labels, key, stratum, label))
-    counted = packed(docs, stats=text_stats(F.col(text)), stratum=F.col(stratum))
-    return judge(counted, cutoffs, "stratum", "stats").where("kept").select("row.*")
+    stats = saved(docs.select(key, stratum, text_stats(F.col(text)).alias("stats")), "quality-stats")
+    limits = limits_by_stratum(learn_cutoffs(labelled_stats(stats, labels, key, stratum, label)))
+    judged = packed(docs, stratum=F.col(stratum)).join(limits, _in_stratum("stratum"), "left")
+    return judged.where(let(text_stats(F.col("row")[text]), passes)).select("row.*")
