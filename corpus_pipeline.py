@@ -36,9 +36,8 @@ def personal_data_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenization(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the texts, and decode the ids again as a record of what a model will read."""
-    path = vocabulary_path()
-    encoded = byte_pairs.encode_column(docs.select("doc_id", "lang", "source", "text"), path).drop("text")
-    return byte_pairs.decode_column(encoded, path, text="text")
+    encoded = byte_pairs.encode_column(docs.select("doc_id", "lang", "source", "text"), vocabulary_path(), decoded="decoded")
+    return encoded.drop("text").withColumnRenamed("decoded", "text")
 
 
 STAGES = [

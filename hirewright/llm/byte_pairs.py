@@ -142,23 +142,29 @@ def load(path: str) -> BytePairs:
     return BytePairs(path)
 
 
-def encode_column(df: DataFrame, path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def encode_column(df: DataFrame, path: str, text: str = "text", ids: str = "token_ids", decoded: str | None = None) -> DataFrame:
     """Add ``ids``: the token ids of ``text`` (none for a null or empty text).
 
-    Other columns pass through; a column already named ``ids`` is replaced.
+    With ``decoded``, a column of that name gets the text that the ids stand for, from the same
+    worker, so the vocabulary is held once. Other columns pass through; columns already named
+    so are replaced.
     """
-    df = df.drop(ids)
-    schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in df.schema)}, `{ids}` array<int>"
+    added = {ids: "array<int>"} | ({decoded: "string"} if decoded else {})
+    df = df.drop(*added)
+    kinds = {f.name: f.dataType.simpleString() for f in df.schema} | added
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = load(path)
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                found = [coder.encode(t or "") for t in part.column(text).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.list_(pa.int32()))], [*part.schema.names, ids])
+                found = [coder.encode(t.as_py() or "") for t in part.column(text)]
+                columns = [*part.columns, pa.array(found, pa.list_(pa.int32()))]
+                if decoded:
+                    columns.append(pa.array(map(coder.decode, found), pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, [*part.schema.names, *added])
 
-    return df.mapInArrow(encode, schema)
+    return df.mapInArrow(encode, ", ".join(f"`{name}` {kind}" for name, kind in kinds.items()))
 
 
 def decode_column(df: DataFrame, path: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
