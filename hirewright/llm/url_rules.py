@@ -56,38 +56,67 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.filter(F.array_distinct(F.concat(labels, segments)), lambda t: ~t.isin("host=", "path="))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Association rules from rows of ``tokens`` and ``verdict``: index_token, tokens, verdict, confidence, support.
+def merge_tokens(labelled: DataFrame, min_support: float) -> DataFrame:
+    """Frequent tokens and the item that each stands in: columns token and item.
 
-    The number of rules is bounded by the support, not by the number of URLs.
+    Tokens that always occur together form one item, so a long path that many URLs share does
+    not have to be mined in all its subsets. Tokens are known to occur together by their count
+    and the sum of their URLs' hashes.
     """
-    baskets = labelled.select(F.concat("tokens", F.array(F.concat(F.lit(LABEL), "verdict"))).alias("items"))
-    model = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(baskets)
+    each = labelled.select(F.xxhash64("tokens").cast("decimal(20,0)").alias("url"), F.explode("tokens").alias("token"))
+    seen = each.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.sum("url").alias("urls"))
+    seen = saved(seen.where(F.col("n") >= min_support * labelled.count()), "url-tokens")
+    items = seen.groupBy("n", "urls").agg(F.min("token").alias("item"))
+    return saved(seen.join(items, ["n", "urls"]).select("token", "item"), "url-items")
+
+
+def with_items(rows: DataFrame, items: DataFrame) -> DataFrame:
+    """Rows of ``tokens`` with their distinct ``items``; rows without any are left out.
+
+    A row has an item if it has one of its tokens: each of them alone is as good a sign.
+    """
+    each = rows.withColumn("row", F.monotonically_increasing_id()).withColumn("token", F.explode("tokens")).drop("tokens")
+    return each.join(items, "token").groupBy(*[c for c in each.columns if c != "token"]).agg(F.collect_set("item").alias("items")).drop("row")
+
+
+def mine_rules(labelled: DataFrame, items: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """Association rules from rows of ``tokens`` and ``verdict``: index_item, items, verdict, confidence, support.
+
+    ``items`` comes from ``merge_tokens``. The number of rules is bounded by the support, not
+    by the number of URLs.
+    """
+    said = F.array(F.concat(F.lit(LABEL), "verdict"))
+    baskets = saved(with_items(labelled, items).select(F.concat("items", said).alias("items")), "url-baskets")
+    # URLs without frequent tokens count towards the support as well.
+    share = min(1.0, min_support * labelled.count() / max(1, baskets.count()))
+    model = FPGrowth(minSupport=share, minConfidence=min_confidence).fit(baskets)
     rules = model.associationRules.where(F.col("consequent")[0].startswith(LABEL))
     rules = rules.select(
-        F.array_sort("antecedent").alias("tokens"), F.substring(F.col("consequent")[0], len(LABEL) + 1, 100).alias("verdict"), "confidence", "support"
+        F.array_sort("antecedent").alias("items"), F.substring(F.col("consequent")[0], len(LABEL) + 1, 100).alias("verdict"), "confidence", "support"
     )
-    frequency = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    index = rules.select("tokens", F.explode("tokens").alias("token")).distinct().join(frequency, "token")
-    index = index.groupBy("tokens").agg(F.min(F.struct("freq", "token"))["token"].alias("index_token"))
-    return saved(rules.join(index, "tokens"), "url-rules")
+    frequency = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), "freq")
+    index = rules.select("items", F.explode("items").alias("item")).distinct().join(frequency, "item")
+    index = index.groupBy("items").agg(F.min(F.struct("freq", "item"))["item"].alias("index_item"))
+    return saved(rules.join(index, "items"), "url-rules")
 
 
 def apply_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Verdict of the surest mined rule for each row of distinct ``url`` and ``tokens``.
+    """Per ``url`` of distinct rows with ``items``: the verdict (``mined``) and the items (``mined_rule``) of the surest rule.
 
-    Among equally sure rules the one with more support wins, then the first in token order.
+    Among equally sure rules the one with more support wins, then the first in item order.
     """
-    met = urls.select("url", F.col("tokens").alias("_own"), F.explode("tokens").alias("index_token")).join(rules, "index_token")
-    met = met.where(F.size(F.array_except("tokens", "_own")) == 0)
-    best = F.min(F.struct((-F.col("confidence")).alias("a"), (-F.col("support")).alias("b"), "tokens", "verdict"))
-    return met.groupBy("url").agg(best["verdict"].alias("mined"))
+    met = urls.select("url", F.col("items").alias("_own"), F.explode("items").alias("index_item")).join(rules, "index_item")
+    met = met.where(F.size(F.array_except("items", "_own")) == 0)
+    best = F.min(F.struct((-F.col("confidence")).alias("a"), (-F.col("support")).alias("b"), "items", "verdict"))
+    best = met.groupBy("url").agg(best.alias("best"))
+    return best.select("url", F.col("best.verdict").alias("mined"), F.array_join("best.items", " ").alias("mined_rule"))
 
 
 def judge_urls(
     pages: DataFrame, rules: Sequence[tuple[str, str, str]], key: str = "page_id", url: str = "url", otherwise: str = "allow"
 ) -> DataFrame:
-    """Per row: ``key``, host, path, rule (the given rule that decided, or null) and verdict.
+    """Per row: ``key``, host, path, rule (the given rule that decided, or null), verdict and
+    mined_rule (the tokens of the mined rule that decided, or null).
 
     URLs that neither kind of rule fits, null ones included, get the verdict ``otherwise``.
     """
@@ -97,7 +126,9 @@ def judge_urls(
     rows = saved(rows.withColumn("rule", rule).withColumn("given", verdict).withColumn("tokens", url_tokens(F.col("host"), F.col("path"))), "urls")
     # Without the pages that rules for a host leave out, a few blocked folders would block all of it.
     labelled = rows.where(on_named_host(F.col("host"), rules))
-    mined = mine_rules(labelled.select("tokens", F.coalesce("given", F.lit(otherwise)).alias("verdict")))
+    labelled = labelled.select("tokens", F.coalesce("given", F.lit(otherwise)).alias("verdict"))
+    items = merge_tokens(labelled, MIN_SUPPORT)
     unknown = rows.where(F.col("given").isNull()).select("url", "tokens").distinct()
-    judged = saved(apply_rules(unknown, mined), "url-verdicts")
-    return rows.join(judged, "url", "left").select(key, "host", "path", "rule", F.coalesce("given", "mined", F.lit(otherwise)).alias("verdict"))
+    judged = saved(apply_rules(with_items(unknown, items), mine_rules(labelled, items)), "url-verdicts")
+    decided = F.coalesce("given", "mined", F.lit(otherwise)).alias("verdict")
+    return rows.join(judged, "url", "left").select(key, "host", "path", "rule", decided, F.when(F.col("given").isNull(), F.col("mined_rule")).alias("mined_rule"))
