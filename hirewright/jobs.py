@@ -9,11 +9,13 @@ frame reads back what they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirewright.contracts import DEPARTMENTS, HIRES, JOBS, contract_for
-from hirewright.plans import audit, corrections, feed, keys, recovery, reports, validation
+from hirewright.plans import audit, corrections, feed, keys, merging, recovery, reports, validation
 from hirewright.plans import load as L
 from hirewright.session import configure, new_run_dir
 from hirewright.sources.tables import HiringStore
@@ -364,6 +366,27 @@ def retry_rejected_hires(spark: SparkSession, data_dir: str) -> DataFrame:
     return retried.rows().select("file_id", "record", "id", "status")
 
 
+def recover_refused_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a replay of all uploads: the rows of files refused for their form, loaded leniently."""
+    _, outputs = run_replay(spark, data_dir, "recover-refused")
+    parts = [out.rows().select("file_id", "record", "id", "status")
+             for out in recovery.recover_refused(outputs, _uploads(spark, data_dir), "recovery-1").values()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def withdraw_uploads(spark: SparkSession, data_dir: str, since: dt.datetime = dt.datetime(2022, 1, 1, tzinfo=dt.UTC),
+                     until: dt.datetime = dt.datetime(2023, 1, 1, tzinfo=dt.UTC)) -> DataFrame:
+    """After a replay of all uploads: undo those received from ``since`` up to ``until``; the hires this removed or replaced."""
+    _, outputs = run_replay(spark, data_dir, "withdraw-uploads")
+    after = recovery.withdraw_uploads(outputs, since, until, "withdrawal-1")
+    return recovery.replaced_hires(outputs[HIRES.name], after[HIRES.name])
+
+
+def merge_shared_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge departments and jobs that share a name; the hires that this repointed."""
+    return merging.merge_shared_names(new_store(spark, data_dir, "merge-names"), "merge-1")[1]
+
+
 def rebuild_from_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty the stored tables, rebuild them from the uploads alone and return the hires."""
     _, outputs = recovery.rebuild_from_uploads(new_store(spark, data_dir, "rebuild"), _uploads(spark, data_dir), "rebuild-1")

@@ -19,6 +19,7 @@ quarantines and the summaries all read that copy.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -343,9 +344,23 @@ def classify_replay(store: HiringStore, uploads: DataFrame, load_id: str, max_ro
                     tables=LOAD_ORDER, ranks: DataFrame | None = None) -> dict[str, tuple[DataFrame, DataFrame]]:
     """Classify every upload as its own load in arrival order, across the hiring tables.
 
-    Returns, per table, (files, records). Parents are resolved first, and a parent key
-    inserted by a file is available to files that arrive after it. ``ranks`` gives each
-    file_id's file_rank where the caller knows the order already.
+    Returns, per table, (files, records). ``ranks`` gives each file_id's file_rank where the
+    caller knows the order already.
+    """
+    def stage(contract: TableContract) -> DataFrame:
+        staged = stage_uploads(store, uploads, contract, load_id, max_rows)
+        return staged.rows().join(ranks or file_ranks(store, uploads, load_id), "file_id")
+
+    return classify_in_order(store, load_id, stage, tables)
+
+
+def classify_in_order(store: HiringStore, load_id: str, stage: Callable[[TableContract], DataFrame],
+                      tables=LOAD_ORDER) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """Classify staged records, each file as its own load by ``file_rank``; per table, (files, records).
+
+    ``stage`` writes a table's file verdicts to the load's staging folder and returns its
+    records. Parents are resolved first, and a parent key inserted by a file is available to
+    files that arrive after it. Tables that are classified already are read back.
     """
     out: dict[str, tuple[DataFrame, DataFrame]] = {}
     inserted: dict[str, DataFrame] = {}
@@ -354,9 +369,8 @@ def classify_replay(store: HiringStore, uploads: DataFrame, load_id: str, max_ro
             continue
         contract = contract_for(name)
         if not store.has_side("staging", name, load_id, "classified"):
-            staged = stage_uploads(store, uploads, contract, load_id, max_rows)
             classified = classify_records(
-                staged.rows().join(ranks or file_ranks(store, uploads, load_id), "file_id"), contract, store.table(name).select(contract.key),
+                stage(contract), contract, store.table(name).select(contract.key),
                 parent_keys_for(contract, store, inserted), per_file=True,
             )
             store.write_side("staging", name, load_id, classified, "classified")

@@ -4,8 +4,9 @@ A store keeps, per table, a list of read-only seed locations (such as an existin
 warehouse copy of the table) plus its own folder that loads append to, one sub-folder per
 load (``<root>/<table>/load=<id>``). Reading a table is the union of both. A load retried after
 a stop stores no key twice. Nothing stored is
-ever updated or deleted; resetting a table starts a new, empty store folder for it, which
-the store remembers in ``<root>/_resets``.
+ever updated or deleted: a table that is reset or rewritten starts a new store folder, which
+the store remembers in ``<root>/_resets``, and the rows of a load that is withdrawn stay where
+they are but are no longer read (``<root>/_withdrawn``).
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ class HiringStore:
     root: str
     seeds: dict[str, tuple[str, ...]] = field(default_factory=dict)
     folders: dict[str, str] = field(default_factory=dict)
+    withdrawn: frozenset[str] = frozenset()  # loads whose rows are no longer read
     schemas: dict[str, T.StructType] = field(default_factory=dict, compare=False)  # by path, so files are not opened for them again
 
     @classmethod
@@ -46,6 +48,8 @@ class HiringStore:
             latest = spark.read.parquet(f"{root}/_resets").groupBy("table").agg(F.max_by("folder", "turn").alias("folder"))
             for row in latest.collect():  # one row per table at most
                 store = store._moved({row["table"]: row["folder"]})
+        if store.finished(f"{root}/_withdrawn"):
+            store = store.without(*[row["load"] for row in spark.read.parquet(f"{root}/_withdrawn").collect()])
         return store
 
     def finished(self, path: str) -> bool:
@@ -63,7 +67,7 @@ class HiringStore:
 
     def _read_own(self, name: str) -> DataFrame | None:
         own = self._read_folder(self.folder(name), _with_load(contract_for(name).schema))
-        return None if own is None else own.drop("load")
+        return None if own is None else own.where(~F.col("load").isin(*self.withdrawn)).drop("load")
 
     def _read_folder(self, path: str, schema: T.StructType) -> DataFrame | None:
         """The Parquet files under ``path``; None where there is no such folder."""
@@ -124,14 +128,42 @@ class HiringStore:
         The emptied tables get new folders; nothing stored is deleted. The returned store
         uses them, and so does every store opened on this root from then on.
         """
-        epoch = uuid.uuid4().hex[:8]
-        folders = {t: f"{self.root}/{t}-{epoch}" for t in {name, *dependents_of(name)}}
+        folders = self._new_folders({name, *dependents_of(name)})
         out = self._moved(folders)
         for t in folders:
             out.create(t)
+        self._remember(folders)
+        return out
+
+    def rewrite(self, tables: dict[str, DataFrame]) -> "HiringStore":
+        """A store in which each of ``tables`` holds the given rows instead.
+
+        The rows are written to new folders, and all tables change over together once the last
+        is written. A rewrite that was stopped before leaves the store as it was.
+        """
+        folders = self._new_folders(tables)
+        for t, rows in tables.items():
+            rows.select(*contract_for(t).columns).write.parquet(f"{folders[t]}/load=rewritten")
+        self._remember(folders)
+        return self._moved(folders)
+
+    def _new_folders(self, tables) -> dict[str, str]:
+        epoch = uuid.uuid4().hex[:8]
+        return {t: f"{self.root}/{t}-{epoch}" for t in tables}
+
+    def _remember(self, folders: dict[str, str]) -> None:
         moves = self.spark.createDataFrame([(t, f, time.time_ns()) for t, f in folders.items()], "table string, folder string, turn long")
         moves.coalesce(1).write.mode("append").parquet(f"{self.root}/_resets")
-        return out
+
+    def without(self, *load_ids: str) -> "HiringStore":
+        """This store as it reads without the rows of some loads."""
+        return replace(self, withdrawn=self.withdrawn | set(load_ids))
+
+    def withdraw(self, load_id: str) -> "HiringStore":
+        """Stop reading a load's rows, here and in every store opened on this root from now on."""
+        if load_id not in self.withdrawn:
+            self.spark.createDataFrame([(load_id,)], "load string").coalesce(1).write.mode("append").parquet(f"{self.root}/_withdrawn")
+        return self.without(load_id)
 
     # Side outputs of loads: quarantines, summaries and refused files, one folder per load.
     def side_path(self, kind: str, table: str, load_id: str, reason: str | None = None) -> str:

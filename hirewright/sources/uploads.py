@@ -85,6 +85,44 @@ def parse_upload_files(uploads: DataFrame) -> DataFrame:
     )
 
 
+def as_utf8(content: Column) -> Column:
+    """File bytes in UTF-8: bytes that are not, after an optional byte-order mark, are read as ISO-8859-1."""
+    bom = F.lit(BOM.encode())
+    body = F.when(F.substring(content, 1, len(BOM.encode())) == bom, F.substring(content, len(BOM.encode()) + 1, 2**31 - 1)).otherwise(content)
+    return F.when(F.is_valid_utf8(content.cast("string")), content).otherwise(F.encode(F.decode(body, "ISO-8859-1"), "UTF-8"))
+
+
+def header_places(parsed: DataFrame, contract: TableContract) -> DataFrame:
+    """Add ``width``, the header's field count, and ``places``, where it has each of the contract's columns.
+
+    Names match in any letter case and with spaces around them. ``places`` counts from 0 and is
+    null unless each column stands in the header exactly once.
+    """
+    names = F.transform(split_fields(F.get("records", F.lit(0))), lambda f: F.lower(F.trim(F.coalesce(unquote_field(f), F.lit("")))))
+    named = parsed.withColumn("_names", names)
+    once, places = F.lit(True), []
+    for c in contract.columns:
+        once = once & (F.size("_names") - F.size(F.array_remove("_names", c)) == 1)
+        places.append(F.array_position("_names", c).cast("int") - 1)
+    return named.select("*", F.size("_names").alias("width"), F.when(once, F.array(*places)).alias("places")).drop("_names")
+
+
+def records_by_name(located: DataFrame, contract: TableContract) -> DataFrame:
+    """One row per data record of files whose ``places`` are known: ``record``, ``fields`` in the contract's order.
+
+    ``surplus`` marks records that have a value beyond the header's last column.
+    """
+    files = located.where(F.col("places").isNotNull())
+    rows = files.select("file_id", "received_at", "width", "places", F.posexplode("records").alias("record", "_rec"))
+    rows = rows.where(F.col("record") > 0).withColumn("_all", split_fields(F.col("_rec")))
+    beyond = F.slice("_all", F.col("width") + 1, F.greatest(F.size("_all") - F.col("width"), F.lit(0)))
+    return rows.select(
+        "file_id", "received_at", "record",
+        F.exists(beyond, lambda f: unquote_field(f).isNotNull()).alias("surplus"),
+        F.array(*[F.get("_all", F.get("places", F.lit(i))) for i in range(len(contract.columns))]).alias("fields"),
+    )
+
+
 def raw_records(parsed: DataFrame) -> DataFrame:
     """One row per record of each parseable file: ``pos`` (0 for the header record), ``fields``."""
     exploded = parsed.select("file_id", F.posexplode("records").alias("pos", "_rec"))
