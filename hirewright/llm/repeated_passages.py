@@ -3,11 +3,12 @@
 A passage counts as repeated when its words stand in the same order in a document with a
 smaller key. Comparing every window of the full length would move one row per word of the
 corpus, so windows grow level by level: only where half a window repeats is it extended
-to the full length and compared again.
+to the full length and compared again. Windows that repeat at the full length go on to twice
+that length, and so on until none repeats, which tells how long the repeated passages are.
 
 At the first level one half in each window is enough: the one whose hash is least. Equal
 windows pick equal halves, so no repeated window is missed, and about a quarter of all
-positions take part.
+positions take part. Beyond the full length, the same choice leaves about one window in seven.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirewright.llm.scratch import saved
-from hirewright.llm.words import WordHasher, runs, text_blocks
+from hirewright.llm.words import WordHasher, mix, runs, text_blocks
 
 WINDOW = 13
 
@@ -68,8 +69,26 @@ def half_windows(docs: DataFrame, length: int, key: str, text: str) -> DataFrame
     return docs.select(key, text).mapInArrow(cut, f"hash long, `{key}` long, pos int")
 
 
+def doubled(hashes: np.ndarray, at: np.ndarray, room: np.ndarray, length: int) -> pa.Array:
+    """Per place in ``at``, the hashes of windows 2, 4, 8 ... times ``length`` words long that start there.
+
+    ``hashes`` has one hash for the window at each place, ``room`` the words that a place has left.
+    """
+    levels, fits = [np.empty(len(at), dtype=np.uint64)], [np.zeros(len(at), dtype=bool)]
+    while (room >= 2 * length).any():
+        hashes, length = mix(hashes[:-length] + mix(hashes[length:])), 2 * length
+        fits.append(room >= length)
+        levels.append(hashes[np.minimum(at, len(hashes) - 1)])
+    fit = np.column_stack(fits)
+    cuts = np.append(0, np.cumsum(fit.sum(axis=1))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(cuts), pa.array(np.column_stack(levels)[fit].view(np.int64)))
+
+
 def full_windows(docs: DataFrame, length: int, key: str, text: str) -> DataFrame:
-    """Second level: hash, ``key`` and pos of the windows whose half is in the column ``halves``."""
+    """Second level: hash, ``key`` and pos of the windows whose half is in the column ``halves``.
+
+    ``longer`` has the hashes of the longer windows from there on, at the places chosen for them.
+    """
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -84,21 +103,42 @@ def full_windows(docs: DataFrame, length: int, key: str, text: str) -> DataFrame
                 # A key that stands for several texts may name places beyond this text's end.
                 repeated[np.minimum(part.flatten().to_numpy() + owners, len(words))] = True
                 at = windows.starts[repeated[windows.picked]]
-                owner = windows.text[at]
+                owner, hashes = windows.text[at], runs(words, length)
+                chosen = np.isin(at, Windows(words, first, 2 * length - 1).picked)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(runs(words, length)[at].view(np.int64)),
+                        pa.array(hashes[at].view(np.int64)),
                         keys[row:end].take(pa.array(owner)),
                         pa.array((at - first[owner]).astype(np.int32)),
+                        doubled(hashes, at, np.where(chosen, first[owner + 1] - at, 0), length),
                     ],
-                    ["hash", key, "pos"],
+                    ["hash", key, "pos", "longer"],
                 )
 
-    return docs.select(key, text, "halves").mapInArrow(extend, f"hash long, `{key}` long, pos int")
+    return docs.select(key, text, "halves").mapInArrow(extend, f"hash long, `{key}` long, pos int, longer array<long>")
+
+
+def longest_repeats(windows: DataFrame, least: DataFrame, length: int, key: str) -> DataFrame:
+    """Per ``key``: longest, the greatest length of a chosen window that a smaller key has too.
+
+    ``least`` has the least key (``low``) of each repeated hash. At each level only windows that
+    repeat go on to twice their length, until none is left.
+    """
+    rows = windows.where(F.size("longer") > 0).join(least, "hash").select(key, "longer", "low")
+    rows, found, level = saved(rows, "passage-longer"), [], 0
+    while not rows.isEmpty():
+        found.append(rows.where(F.col("low") < F.col(key)).select(key, F.lit(length << level).alias("longest")).distinct())
+        wider = rows.where(F.size("longer") > level).select(key, "longer", F.get("longer", F.lit(level)).alias("hash"))
+        known = wider.groupBy("hash").agg(F.min(key).alias("low"), F.max(key).alias("high")).where("low < high")
+        rows, level = saved(wider.join(known, "hash").select(key, "longer", "low"), "passage-longer"), level + 1
+    out = rows.select(key, F.lit(length).alias("longest"))
+    for part in found:
+        out = out.unionByName(part)
+    return out.groupBy(key).agg(F.max("longest").alias("longest"))
 
 
 def repeated_places(docs: DataFrame, length: int = WINDOW, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per ``key``: windows, an array of (pos, hash) of windows that a smaller key has too."""
+    """Per ``key``: windows, an array of (pos, hash) of windows that a smaller key has too, and longest."""
     halves = half_windows(docs, length, key, text)
     # Each level first reduces every hash to its least and greatest key, so that a passage in
     # very many documents is small before it moves; the join back can be split.
@@ -108,13 +148,19 @@ def repeated_places(docs: DataFrame, length: int = WINDOW, key: str = "doc_id",
 
     windows = saved(full_windows(docs.select(key, text).join(places, key), length, key, text), "passage-windows")
     least = windows.groupBy("hash").agg(F.min(key).alias("low"), F.max(key).alias("high")).where("low < high")
-    found = windows.join(saved(least.select("hash", "low"), "passage-least"), "hash").where(F.col("low") < F.col(key))
-    return saved(found.groupBy(key).agg(F.collect_set(F.struct("pos", "hash")).alias("windows")), "passage-found")
+    least = saved(least.select("hash", "low"), "passage-least")
+    longest = saved(longest_repeats(windows, least, length, key), "passage-longest")
+    found = windows.select("hash", key, "pos").join(least, "hash").where(F.col("low") < F.col(key))
+    found = found.groupBy(key).agg(F.collect_set(F.struct("pos", "hash")).alias("windows"))
+    return saved(found.join(longest, key, "left").select(key, "windows", F.coalesce("longest", F.lit(length)).alias("longest")), "passage-found")
 
 
 def remove_repeated(docs: DataFrame, length: int = WINDOW, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: key, n_words, n_removed and kept (the remaining words, joined by one space).
+    """Per document: key, n_words, n_removed, longest and kept (the remaining words, joined by one space).
 
+    ``longest`` is ``length`` times a power of two: at least so many words in a row stand in a
+    document with a smaller key, and fewer than twice that and ``length`` more do. Without
+    removed words it is 0.
     Keys are integers. Null and empty texts have no words, shorter texts than a window lose
     none. Rows with equal keys are not compared with each other, and a row without a key
     neither loses words nor takes any from others.
@@ -126,8 +172,8 @@ def remove_repeated(docs: DataFrame, length: int = WINDOW, key: str = "doc_id",
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                counts, removed, kept = [], [], []
-                for value, windows in zip(part.column(text), part.column("windows")):
+                counts, removed, longest, kept = [], [], [], []
+                for value, windows, most in zip(part.column(text), part.column("windows"), part.column("longest")):
                     data = (value.as_py() or "").encode()
                     words = data.split()  # on the six ASCII white-space characters, as it is bytes
                     stay = np.ones(len(words), dtype=bool)
@@ -140,16 +186,17 @@ def remove_repeated(docs: DataFrame, length: int = WINDOW, key: str = "doc_id",
                             stay[at + step] = False
                     counts.append(len(words))
                     removed.append(len(words) - int(stay.sum()))
+                    longest.append(most.as_py() if removed[-1] else 0)
                     kept.append(b" ".join(compress(words, stay.tolist())).decode())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(key), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
-                    [key, "n_words", "n_removed", "kept"],
+                    [part.column(key), *(pa.array(numbers, pa.int64()) for numbers in (counts, removed, longest)), pa.array(kept, pa.string())],
+                    [key, "n_words", "n_removed", "longest", "kept"],
                 )
 
-    return found.select(key, text, "windows").mapInArrow(cut, f"`{key}` long, n_words long, n_removed long, kept string")
+    return found.select(key, text, "windows", "longest").mapInArrow(cut, f"`{key}` long, n_words long, n_removed long, longest long, kept string")
 
 
 def removal_digests(removed: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Word counts and a digest of the text that stays."""
-    return removed.select(key, "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+    """Word counts, a digest of the text that stays and the length of the longest repeat."""
+    return removed.select(key, "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"), "longest")
 

@@ -39,12 +39,15 @@ def base_spans(text: str) -> list[tuple[int, int, int, str]]:
 
 
 def candidate_spans(text: str, taken: list[tuple[int, int, int, str]]) -> list[tuple[int, int, int, str]]:
-    """Long strings that mix digits, capitals and small letters and lie in no exact match."""
-    out = []
+    """Long strings that mix digits, capitals and small letters and touch none of the sorted exact matches."""
+    out, passed, reach = [], 0, 0
     for m in CANDIDATE.finditer(text):
+        while passed < len(taken) and taken[passed][0] < m.end():
+            reach = max(reach, taken[passed][2])
+            passed += 1
         value = m[0]
         mixed = re.search("[0-9]", value) and re.search("[A-Z]", value) and re.search("[a-z]", value)
-        if mixed and not any(start < m.end() and m.start() < end for start, _, end, _ in taken):
+        if mixed and reach <= m.start():
             out.append((m.start(), 3, m.end(), value))
     return out
 
