@@ -122,17 +122,22 @@ def longest_repeats(windows: DataFrame, least: DataFrame, length: int, key: str)
     """Per ``key``: longest, the greatest length of a chosen window that a smaller key has too.
 
     ``least`` has the least key (``low``) of each repeated hash. At each level only windows that
-    repeat go on to twice their length, until none is left.
+    repeat go on to twice their length, until none is left. What is written per level is each
+    repeated hash once and the keys that it was found for, not the windows.
     """
-    rows = windows.where(F.size("longer") > 0).join(least, "hash").select(key, "longer", "low")
-    rows, found, level = saved(rows, "passage-longer"), [], 0
-    while not rows.isEmpty():
-        found.append(rows.where(F.col("low") < F.col(key)).select(key, F.lit(length << level).alias("longest")).distinct())
-        wider = rows.where(F.size("longer") > level).select(key, "longer", F.get("longer", F.lit(level)).alias("hash"))
-        known = wider.groupBy("hash").agg(F.min(key).alias("low"), F.max(key).alias("high")).where("low < high")
-        rows, level = saved(wider.join(known, "hash").select(key, "longer", "low"), "passage-longer"), level + 1
-    out = rows.select(key, F.lit(length).alias("longest"))
-    for part in found:
+    chosen, at, level = windows.where(F.size("longer") > 0), F.col("hash"), 0
+    found = [windows.select(key, F.lit(length).alias("longest")).limit(0)]
+    while True:
+        wider = F.get("longer", F.lit(level))
+        held = chosen.where(F.size("longer") > level).select(key, at.alias("hash"), wider.alias("wider")).join(least, "hash")
+        known = held.groupBy(F.col("wider").alias("hash")).agg(F.min(key).alias("low"), F.max(key).alias("high"))
+        least, at, level = saved(known.where("low < high").select("hash", "low"), "passage-longer"), wider, level + 1
+        if least.isEmpty():
+            break
+        later = chosen.where(F.size("longer") >= level).select(key, at.alias("hash")).join(least, "hash").where(F.col("low") < F.col(key))
+        found.append(saved(later.select(key, F.lit(length << level).alias("longest")).distinct(), "passage-lengths"))
+    out = found[0]
+    for part in found[1:]:
         out = out.unionByName(part)
     return out.groupBy(key).agg(F.max("longest").alias("longest"))
 
