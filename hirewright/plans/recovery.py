@@ -86,9 +86,10 @@ def recover_refused(first: dict[str, L.LoadOutput], uploads: DataFrame, load_id:
 
 
 def stage_leniently(store: HiringStore, uploads: DataFrame, contract: TableContract, load_id: str) -> DataFrame:
-    """Stage the verdicts of files whose columns are found by name, and return their checked records.
+    """Stage the verdicts and checked records of files whose columns are found by name; returns the records.
 
-    A value beyond the header's last column makes its record invalid.
+    A value beyond the header's last column makes its record invalid. The records are written once,
+    as classifying them reads them several times.
     """
     located = header_places(parse_upload_files(uploads.withColumn("content", as_utf8(F.col("content")))), contract)
     verdict = F.when(F.col("body_reason").isNotNull(), F.lit("unparseable")).when(F.col("places").isNull(), F.lit("bad_header"))
@@ -96,12 +97,14 @@ def stage_leniently(store: HiringStore, uploads: DataFrame, contract: TableContr
     store.write_side("staging", contract.name, load_id, files, "files")
     rows = check_records(records_by_name(located, contract), contract)
     surplus = F.col("surplus")
-    return rows.select(
+    checked = rows.select(
         *[c for c in rows.columns if c not in ("surplus", "error", "pre_status")],
         F.when(surplus, F.lit("surplus_field")).otherwise(F.col("error")).alias("error"),
         F.when(surplus, F.lit("invalid")).otherwise(F.col("pre_status")).alias("pre_status"),
         F.lit(None).cast("string").alias("verdict"),
     )
+    store.write_side("staging", contract.name, load_id, checked, "records")
+    return store.read_side("staging", contract.name, load_id, "records")
 
 
 def withdraw_uploads(first: dict[str, L.LoadOutput], since: dt.datetime, until: dt.datetime, load_id: str) -> dict[str, L.LoadOutput]:

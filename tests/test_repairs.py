@@ -42,6 +42,8 @@ def test_refused_files_are_read_leniently(spark):
     names = {r["id"]: r["name"] for r in store.table("hired_employees").collect()}
     assert names == {10: "Zoë", 11: "José", 12: "Ann", 17: "First", 18: "B", 19: "C"}
     assert {r["error"] for r in second["hired_employees"].quarantine("invalid").collect()} == {"surplus_field"}
+    staged = store.read_side("staging", "hired_employees", "again", "records")
+    assert {(r["file_id"], r["record"]) for r in staged.collect()} == set(statuses(second["hired_employees"]))
     before = stored(store)
     recovery.recover_refused(first, up, "once more")
     assert stored(store) == before
