@@ -54,3 +54,18 @@ def test_words_inside_other_values_are_no_terms(spark):
         if r["doc_id"] < 5:
             terms = [s.split(":") for s in r["spans"].split(",") if s.startswith("term")]
             assert {rows[r["doc_id"]][1][int(a) : int(b)] for _, a, b in terms} <= {"end", str(r["doc_id"])}
+
+
+def test_words_are_counted_before_they_meet_candidates(spark, monkeypatch):
+    plans, real = {}, disclosure.saved
+
+    def keep(df, name):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return real(df, name)
+
+    monkeypatch.setattr(disclosure, "saved", keep)
+    # The names and addresses are made up for the test.
+    docs = spark.createDataFrame([(i, f"Zork {i} wrote from zork@example.com") for i in range(5)], "doc_id long, text string")
+    disclosure.terms_by_text(docs)
+    plan = plans["disclosure-counts"]
+    assert 0 <= plan.index("Join") < plan.index("Aggregate")
